@@ -97,11 +97,20 @@ def index_rows(spark: SparkSession, rows: DataFrame, order: str | list[str] = "i
     the rows inside it.
     """
     keys = [order] if isinstance(order, str) else list(order)
-    n = rows.count()
-    n_buckets = max(1, -(-n // bucket_rows))
     work = work_dir or new_run_dir(spark, "index-rows")
+    # The input is evaluated once, into a staging table; the count and the
+    # range partitioning both read that table.
+    staged_path = os.path.join(work, "staged")
+    rows.write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    n = staged.count()
+    n_buckets = max(1, -(-n // bucket_rows))
+    if n_buckets == 1:
+        # Small enough for one task: no range partitioning or offsets needed.
+        w1 = Window.partitionBy(F.lit(0)).orderBy(*keys)
+        return staged.withColumn("pos", (F.row_number().over(w1) - 1).cast("long"))
     path = os.path.join(work, "bucketed")
-    rows.repartitionByRange(n_buckets, *keys).withColumn("_bucket", F.spark_partition_id()).write.mode(
+    staged.repartitionByRange(n_buckets, *keys).withColumn("_bucket", F.spark_partition_id()).write.mode(
         "overwrite").parquet(path)
     bucketed = spark.read.parquet(path)
     counts = bucketed.groupBy("_bucket").count().orderBy("_bucket").collect()

@@ -43,14 +43,26 @@ def score_expr(d: int = D):
     return dot("w_i", "wc_j", d) + F.col("b_i") + F.col("bc_j")
 
 
+def prepare_entries(entries: DataFrame, x_max: float = X_MAX, alpha: float = ALPHA) -> DataFrame:
+    """Entries with the loop-invariant terms ``ln x`` and ``f`` computed once.
+
+    Training scores the same entries every iteration; ``log`` and ``pow`` are
+    the most expensive expressions per row, so they are hoisted out of the loop.
+    """
+    return entries.select("i", "j", "x", F.log("x").alias("lnx"), count_weight("x", x_max, alpha).alias("f"))
+
+
 def forward(entries: DataFrame, model: DataFrame, n_ids: int, d: int = D,
             x_max: float = X_MAX, alpha: float = ALPHA) -> DataFrame:
-    """Entries with the model attached and ``s, r, f, g, cost`` computed, in one projection."""
-    scored = attach_model(entries.select("i", "j", "x"), model, n_ids, d)
-    return scored.withColumn("s", score_expr(d)).withColumns({
-        "r": F.col("s") - F.log("x"),
-        "f": count_weight("x", x_max, alpha),
-    }).withColumn("g", F.col("f") * F.col("r")).withColumn("cost", F.lit(0.5) * F.col("g") * F.col("r"))
+    """Entries with the model attached and ``s, r, f, g, cost`` computed, in one projection.
+
+    ``entries`` may already carry ``lnx`` and ``f`` (see :func:`prepare_entries`).
+    """
+    if "lnx" not in entries.columns or "f" not in entries.columns:
+        entries = prepare_entries(entries, x_max, alpha)
+    scored = attach_model(entries.select("i", "j", "x", "lnx", "f"), model, n_ids, d)
+    return scored.withColumn("s", score_expr(d)).withColumn("r", F.col("s") - F.col("lnx")).withColumn(
+        "g", F.col("f") * F.col("r")).withColumn("cost", F.lit(0.5) * F.col("g") * F.col("r"))
 
 
 def score_pairs(entries: DataFrame, model: DataFrame, n_ids: int, d: int = D) -> DataFrame:

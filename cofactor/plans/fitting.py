@@ -17,6 +17,8 @@ from cofactor.operators import optimizer as P
 from cofactor.operators.model import id_range, init_model
 from cofactor.plans.common import model_of, record_entries, vocab_size
 from cofactor.plans.ingest import build_entries
+from cofactor.plans.sql import (ENTRIES_CTE, MODEL_CTE, SCORED_CTE, VOCAB_IDS, training_ctes, uniform_model_sql,
+                                with_)
 from cofactor.plans.training import TrainResult, train
 from cofactor.session import new_run_dir
 
@@ -115,3 +117,76 @@ def adagrad_updated_model(spark, tables_dir):
 
 def per_entry_updated_model(spark, tables_dir):
     return P.per_entry_step(*_inputs(spark, tables_dir))
+
+
+# Reference SQL of the views of one pass of M over the entries.
+
+_PASS = with_(ENTRIES_CTE, MODEL_CTE, SCORED_CTE)
+_SUMS_CTE = f""",
+word_sums AS (
+  SELECT i AS id, {", ".join(f"sum(g * wc_j[{k + 1}]) AS gw{k}" for k in range(4))},
+    {", ".join(f"sum((g * wc_j[{k + 1}]) * (g * wc_j[{k + 1}])) AS sgw{k}" for k in range(4))},
+    sum(g) AS gb, sum(g * g) AS sgb
+  FROM terms GROUP BY i),
+ctx_sums AS (
+  SELECT j AS id, {", ".join(f"sum(g * w_i[{k + 1}]) AS gwc{k}" for k in range(4))},
+    {", ".join(f"sum((g * w_i[{k + 1}]) * (g * w_i[{k + 1}])) AS sgwc{k}" for k in range(4))},
+    sum(g) AS gbc, sum(g * g) AS sgbc
+  FROM terms GROUP BY j),
+sums AS (
+  SELECT m.*, {", ".join(f"coalesce(ws.gw{k}, 0.0) AS gw{k}, coalesce(ws.sgw{k}, 0.0) AS sgw{k}" for k in range(4))},
+    {", ".join(f"coalesce(cs.gwc{k}, 0.0) AS gwc{k}, coalesce(cs.sgwc{k}, 0.0) AS sgwc{k}" for k in range(4))},
+    coalesce(ws.gb, 0.0) AS gb, coalesce(ws.sgb, 0.0) AS sgb, coalesce(cs.gbc, 0.0) AS gbc, coalesce(cs.sgbc, 0.0) AS sgbc
+  FROM model m LEFT JOIN word_sums ws ON ws.id = m.id LEFT JOIN ctx_sums cs ON cs.id = m.id)"""
+_STEP = with_(ENTRIES_CTE, MODEL_CTE, SCORED_CTE, _SUMS_CTE)
+
+
+def _vec(fmt: str) -> str:
+    return "[" + ", ".join(fmt.format(k=k, k1=k + 1) for k in range(4)) + "]"
+
+
+SCORES_SQL = _PASS + "SELECT i, j, s FROM scored"
+RESIDUALS_SQL = _PASS + "SELECT i, j, r FROM terms"
+WEIGHTED_RESIDUALS_SQL = _PASS + "SELECT i, j, g FROM terms"
+TOTAL_COST_SQL = _PASS + "SELECT coalesce(sum(cost), 0.0) AS cost, count(*) AS entries FROM terms"
+COST_BY_WORD_SQL = _PASS + "SELECT i, count(*) AS entries, sum(cost) AS cost FROM terms GROUP BY i"
+SCALED_GRADIENTS_SQL = _PASS + "SELECT i, j, 0.05 * g AS h FROM terms"
+WORD_TERMS_SQL = _PASS + "SELECT i AS id, j, " + _vec("(0.05 * g) * wc_j[{k1}]") + " AS t FROM terms"
+CONTEXT_TERMS_SQL = _PASS + "SELECT j AS id, i, " + _vec("(0.05 * g) * w_i[{k1}]") + " AS t FROM terms"
+VECTOR_GRADIENTS_SQL = _STEP + ("SELECT id, " + _vec("0.05 * gw{k}") + " AS gw, " + _vec("0.05 * gwc{k}")
+                                + " AS gwc FROM sums")
+SQUARED_GRADIENTS_SQL = _STEP + ("SELECT id, " + _vec("(0.05::DOUBLE * 0.05::DOUBLE) * sgw{k}") + " AS sw, " + _vec("(0.05::DOUBLE * 0.05::DOUBLE) * sgwc{k}")
+                                 + " AS swc FROM sums")
+BIAS_GRADIENTS_SQL = _STEP + "SELECT id, 0.05 * gb AS gb, 0.05 * gbc AS gbc FROM sums"
+_PER_ENTRY = {
+    "w": _vec("w[{k1}] - 0.05 * gw{k} / sqrt(acc_w[{k1}])"),
+    "wc": _vec("wc[{k1}] - 0.05 * gwc{k} / sqrt(acc_wc[{k1}])"),
+    "b": "b - 0.05 * gb / sqrt(acc_b)",
+    "bc": "bc - 0.05 * gbc / sqrt(acc_bc)",
+    "acc_w": _vec("acc_w[{k1}] + (0.05::DOUBLE * 0.05::DOUBLE) * sgw{k}"),
+    "acc_wc": _vec("acc_wc[{k1}] + (0.05::DOUBLE * 0.05::DOUBLE) * sgwc{k}"),
+    "acc_b": "acc_b + (0.05::DOUBLE * 0.05::DOUBLE) * sgb",
+    "acc_bc": "acc_bc + (0.05::DOUBLE * 0.05::DOUBLE) * sgbc",
+}
+_BATCH = {
+    "acc_w": _vec("acc_w[{k1}] + gw{k} * gw{k}"),
+    "acc_wc": _vec("acc_wc[{k1}] + gwc{k} * gwc{k}"),
+    "acc_b": "acc_b + gb * gb",
+    "acc_bc": "acc_bc + gbc * gbc",
+    "w": _vec("w[{k1}] - 0.05 * gw{k} / sqrt(acc_w[{k1}] + gw{k} * gw{k})"),
+    "wc": _vec("wc[{k1}] - 0.05 * gwc{k} / sqrt(acc_wc[{k1}] + gwc{k} * gwc{k})"),
+    "b": "b - 0.05 * gb / sqrt(acc_b + gb * gb)",
+    "bc": "bc - 0.05 * gbc / sqrt(acc_bc + gbc * gbc)",
+}
+_MODEL_ORDER = ["w", "wc", "b", "bc", "acc_w", "acc_wc", "acc_b", "acc_bc"]
+PER_ENTRY_STEP_SQL = _STEP + "SELECT id, " + ", ".join(f"{_PER_ENTRY[c]} AS {c}" for c in _MODEL_ORDER) + " FROM sums"
+ADAGRAD_STEP_SQL = _STEP + "SELECT id, " + ", ".join(f"{_BATCH[c]} AS {c}" for c in _MODEL_ORDER) + " FROM sums"
+UPDATED_VECTORS_SQL = _STEP + f"SELECT id, {_PER_ENTRY['w']} AS w, {_PER_ENTRY['wc']} AS wc FROM sums"
+UPDATED_BIASES_SQL = _STEP + f"SELECT id, {_PER_ENTRY['b']} AS b, {_PER_ENTRY['bc']} AS bc FROM sums"
+UPDATED_VECTOR_TOTALS_SQL = _STEP + f"SELECT id, {_PER_ENTRY['acc_w']} AS acc_w, {_PER_ENTRY['acc_wc']} AS acc_wc FROM sums"
+UPDATED_BIAS_TOTALS_SQL = _STEP + f"SELECT id, {_PER_ENTRY['acc_b']} AS acc_b, {_PER_ENTRY['acc_bc']} AS acc_bc FROM sums"
+
+RECORDS_TRAINING_SQL = with_(ENTRIES_CTE, f",\nm0 AS ({uniform_model_sql(VOCAB_IDS)})", training_ctes("entries"))
+RECORDS_HISTORY_SQL = RECORDS_TRAINING_SQL + "SELECT iteration::INTEGER AS iteration, cost FROM history"
+RECORDS_FINAL_MODEL_SQL = RECORDS_TRAINING_SQL + (
+    "SELECT id, w, wc, b, bc, acc_w, acc_wc, acc_b, acc_bc FROM m3")

@@ -17,8 +17,10 @@ from cofactor.operators import neighbors as N
 from cofactor.operators import snapshots as S
 from cofactor.operators.entries import sample_entries
 from cofactor.plans.common import model_of, record_entries, vocab_size
+from cofactor.plans.sql import (COMPLETE_MODELS_CTE, ENTRIES_CTE, MODEL_CTE, SNAPSHOTS_CTE, dot_sql, normal_sql,
+                                uniform_sql, weight_sql, with_)
 from cofactor.plans.training import train
-from cofactor.session import model_row_bytes, new_run_dir, sized_broadcast, write_table
+from cofactor.session import model_row_bytes, new_run_dir, write_table
 from cofactor.sources import lines as L
 from cofactor.sources import tables as T
 
@@ -280,3 +282,55 @@ def text_shard_history(spark: SparkSession, tables_dir: str, n_ids: int = TEXT_V
     result = train(entries, start, n_ids, run, 3, rule="batch")
     result.model.write.mode("overwrite").parquet(os.path.join(run, "final_model"))
     return result.history
+
+
+# Reference SQL of the queries above.
+
+_IDS = "SELECT range AS id FROM range(1, (SELECT n FROM vocab_size) + 1)"
+_UNIFORM_W = "[" + ", ".join(uniform_sql("w", "id", str(k)) for k in range(4)) + "]"
+_UNIFORM_WC = "[" + ", ".join(uniform_sql("wc", "id", str(k)) for k in range(4)) + "]"
+UNIFORM_VECTORS_SQL = with_() + f"SELECT id, {_UNIFORM_W} AS w, {_UNIFORM_WC} AS wc FROM ({_IDS})"
+NORMAL_VECTORS_SQL = with_() + (
+    "SELECT id, [" + ", ".join(normal_sql("w1", "w2", "id", str(k)) for k in range(4)) + "] AS w, ["
+    + ", ".join(normal_sql("wc1", "wc2", "id", str(k)) for k in range(4)) + f"] AS wc FROM ({_IDS})")
+ZERO_BIASES_SQL = with_() + f"SELECT id, 0.0::DOUBLE AS b, 0.0::DOUBLE AS bc FROM ({_IDS})"
+UNIT_ACCUMULATORS_SQL = with_() + (
+    "SELECT id, [1.0, 1.0, 1.0, 1.0]::DOUBLE[] AS acc_w, [1.0, 1.0, 1.0, 1.0]::DOUBLE[] AS acc_wc, "
+    f"1.0::DOUBLE AS acc_b, 1.0::DOUBLE AS acc_bc FROM ({_IDS})")
+STARTING_MODEL_SQL = with_() + (
+    f"SELECT id, {_UNIFORM_W} AS w, {_UNIFORM_WC} AS wc, 0.0::DOUBLE AS b, 0.0::DOUBLE AS bc, "
+    "[1.0, 1.0, 1.0, 1.0]::DOUBLE[] AS acc_w, [1.0, 1.0, 1.0, 1.0]::DOUBLE[] AS acc_wc, "
+    f"1.0::DOUBLE AS acc_b, 1.0::DOUBLE AS acc_bc FROM ({_IDS})")
+LATEST_COMPLETE_SQL = with_(SNAPSHOTS_CTE) + "SELECT run_id, iteration, n_ids, saved_at FROM latest"
+CURRENT_MODEL_SQL = with_(MODEL_CTE) + (
+    "SELECT run_id, iteration, id, w, wc, b, bc, acc_w, acc_wc, acc_b, acc_bc FROM model")
+WORD_CELLS_SQL = with_(MODEL_CTE) + (
+    "SELECT id AS i, k - 1 AS j, w[k] AS value FROM model, range(1, 5) r(k)")
+BIAS_ELEMENTWISE_SQL = with_(MODEL_CTE) + "SELECT id, b * bc AS prod, b + bc AS total FROM model"
+NUMBERED_VECTORS_SQL = with_(MODEL_CTE) + "SELECT row_number() OVER (ORDER BY id) - 1 AS pos, id, w AS vec FROM model"
+WORD_CONTEXT_PRODUCT_SQL = with_(MODEL_CTE) + (
+    f"SELECT a.id AS i, b.id AS j, {dot_sql('a.w', 'b.wc')} AS value FROM model a, model b")
+WORD_BIAS_MATRIX_SQL = with_(MODEL_CTE) + "SELECT a.id AS i, b.id AS j, b.b AS value FROM model a, model b"
+SHAPE_CHECK_SQL = with_(MODEL_CTE) + """SELECT name, n AS n_rows, n AS n_cols, v AS expected, n = v AND n = v AS ok
+FROM (SELECT count(DISTINCT id) AS n, (SELECT n FROM vocab_size) AS v FROM model),
+     (VALUES ('product'), ('word_bias'), ('context_bias')) t(name)"""
+ALL_PAIR_RESIDUALS_SQL = with_(ENTRIES_CTE, MODEL_CTE) + f"""SELECT a.id AS i, b.id AS j,
+  CASE WHEN e.x IS NULL THEN {dot_sql('a.w', 'b.wc')} + a.b + b.bc
+       ELSE {dot_sql('a.w', 'b.wc')} + a.b + b.bc - ln(e.x) END AS r,
+  CASE WHEN e.x IS NULL THEN 0.0 ELSE {weight_sql('e.x')} * ({dot_sql('a.w', 'b.wc')} + a.b + b.bc - ln(e.x)) END AS fr
+FROM model a CROSS JOIN model b LEFT JOIN entries e ON e.i = a.id AND e.j = b.id"""
+SNAPSHOT_COSTS_SQL = with_(ENTRIES_CTE, COMPLETE_MODELS_CTE) + f"""SELECT c.run_id, c.iteration, c.saved_at,
+  sum(0.5 * {weight_sql('e.x')} * ({dot_sql('mi.w', 'mj.wc')} + mi.b + mj.bc - ln(e.x))
+      * ({dot_sql('mi.w', 'mj.wc')} + mi.b + mj.bc - ln(e.x))) AS cost
+FROM complete c JOIN models mi USING (run_id, iteration)
+JOIN entries e ON e.i = mi.id
+JOIN models mj ON mj.run_id = c.run_id AND mj.iteration = c.iteration AND mj.id = e.j
+GROUP BY c.run_id, c.iteration, c.saved_at"""
+_DELTA = " + ".join([f"(cur.w[{k}] - prev.w[{k}]) ** 2" for k in range(1, 5)]
+                    + [f"(cur.wc[{k}] - prev.wc[{k}]) ** 2" for k in range(1, 5)]
+                    + ["(cur.b - prev.b) ** 2", "(cur.bc - prev.bc) ** 2"])
+SNAPSHOT_DELTAS_SQL = with_(COMPLETE_MODELS_CTE) + f"""SELECT run_id, iteration, count(*) AS ids,
+  avg(delta) AS mean_delta, max(delta) AS max_delta FROM (
+  SELECT cur.run_id, cur.iteration, sqrt({_DELTA}) AS delta
+  FROM models cur JOIN models prev ON prev.run_id = cur.run_id AND prev.iteration = cur.iteration - 1
+   AND prev.id = cur.id) GROUP BY run_id, iteration"""

@@ -9,6 +9,7 @@ from cofactor.operators import diagnostics as G
 from cofactor.operators import entries as E
 from cofactor.operators import matrix as X
 from cofactor.plans.common import record_entries, vocab_size
+from cofactor.plans.sql import ENTRIES_CTE, uniform_sql, weight_sql, with_
 from cofactor.sources import tables as T
 
 
@@ -76,3 +77,32 @@ def capped_weight_share(spark, tables_dir):
 
 def colliding_words(spark, tables_dir):
     return G.vocab_collisions(T.read_table(spark, tables_dir, T.VOCAB))
+
+
+# Reference SQL of the queries above.
+
+ENTRY_SAMPLE_SQL = with_(ENTRIES_CTE) + f"SELECT i, j, x FROM entries WHERE {uniform_sql('sample', 'i', 'j')} < 0.01"
+NEG_LOG_SQL = with_(ENTRIES_CTE) + "SELECT i, j, -ln(x) AS value FROM entries"
+WEIGHT_SQL = with_(ENTRIES_CTE) + f"SELECT i, j, {weight_sql()} AS f FROM entries"
+MIRRORED_PAIRS_SQL = with_(ENTRIES_CTE) + "SELECT i, j FROM entries UNION ALL SELECT j AS i, i AS j FROM entries"
+MATRIX_SHAPE_SQL = with_(ENTRIES_CTE) + (
+    "SELECT max(i) + 1 AS n_rows, max(j) + 1 AS n_cols, count(*) AS nnz FROM entries")
+TRANSPOSE_SQL = with_(ENTRIES_CTE) + "SELECT j AS i, i AS j, x AS value FROM entries"
+SYMMETRIC_SQL = with_(ENTRIES_CTE) + (
+    "SELECT i, j, sum(x) AS value FROM (SELECT i, j, x FROM entries UNION ALL SELECT j, i, x FROM entries) "
+    "GROUP BY i, j")
+MUTUAL_PRODUCT_SQL = with_(ENTRIES_CTE) + (
+    "SELECT a.i, a.j, a.x * b.x AS value FROM entries a JOIN entries b ON a.i = b.j AND a.j = b.i")
+MARGINALS_SQL = with_(ENTRIES_CTE) + """SELECT id, sum(rt) AS row_total, sum(ct) AS col_total,
+  sum(re)::BIGINT AS row_entries, sum(ce)::BIGINT AS col_entries
+FROM (SELECT i AS id, x AS rt, 0.0 AS ct, 1 AS re, 0 AS ce FROM entries
+      UNION ALL SELECT j AS id, 0.0, x, 0, 1 FROM entries) GROUP BY id"""
+TOP_CONTEXTS_SQL = with_(ENTRIES_CTE) + """SELECT t.i, t.rank::INTEGER AS rank, t.j, v.word, t.x FROM (
+  SELECT i, j, x, row_number() OVER (PARTITION BY i ORDER BY x DESC, j) AS rank FROM entries) t
+LEFT JOIN vocab v ON v.id = t.j WHERE t.rank <= 10"""
+CAP_SHARE_SQL = with_(ENTRIES_CTE) + f"""SELECT count(*) AS entries, sum((x > 100.0)::BIGINT) AS capped,
+  sum((x > 100.0)::BIGINT) / count(*) AS share, sum({weight_sql()}) AS weight_sum FROM entries"""
+DENSE_ROWS_SQL = with_(ENTRIES_CTE) + """SELECT e.i AS id,
+  list_transform(range(1, (SELECT n FROM vocab_size) + 1),
+                 lambda k: coalesce(map_from_entries(list(struct_pack(k := e.j, v := e.x)))[k], 0.0)) AS vec
+FROM entries e GROUP BY e.i"""

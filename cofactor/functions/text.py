@@ -7,13 +7,19 @@ Unicode rules in the same pass, so one word is normalised by one function.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Functions of this module run in Python workers; they travel by value, so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _nfc_lower_trim(s: str | None) -> str | None:
     if s is None:

@@ -19,15 +19,21 @@ many tasks.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cofactor.functions.vectors import D, norm, scale
 
+# Functions of this module run in Python workers; they travel by value, so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CANDIDATE_SCHEMA = "id long, neighbor long, cosine double"
 
 

@@ -102,3 +102,16 @@ def sized_broadcast(
 def model_row_bytes(d: int) -> int:
     """Rough in-memory size of one model row with vectors of ``d`` doubles."""
     return 64 + 4 * (16 + 8 * d) + 4 * 8
+
+
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk instead of executor memory.
+
+    The de-duplication state of record streams grows with the number of
+    distinct records; for large streams set this before the first start of a
+    query (the choice is then fixed in its checkpoint).
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)

@@ -8,6 +8,10 @@ be summed.
 Plan shape. Validation is a pure function of the row and copies are identical,
 so invalid and zero records are filtered *before* de-duplication: the first
 shuffle (on ``shard, rec``, which spreads evenly) carries only useful rows.
+Copies of a record come from different deliveries, hence different files and
+input splits, so a map-side de-duplication would find nothing to remove; the
+rows are shuffled on ``(shard, rec)`` first and de-duplicated after the
+exchange, in as many tasks as the shuffle has partitions.
 The sum by ``(i, j)`` then runs as a partial and a final hash aggregate, so a
 hot pair (or the hot row word 1) is combined map-side before its shuffle.
 """
@@ -45,9 +49,14 @@ def record_problem(n_ids: int, id_base: int = 1, i="i", j="j", x="x") -> Column:
     )
 
 
+def dedupe_records(records: DataFrame) -> DataFrame:
+    """One row per ``(shard, rec)``, de-duplicated after a shuffle on that key."""
+    return records.repartition("shard", "rec").dropDuplicates(["shard", "rec"])
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per ``(shard, rec)``; values are kept as stored."""
-    return records.select(*RECORD_COLUMNS).dropDuplicates(["shard", "rec"])
+    return dedupe_records(records.select(*RECORD_COLUMNS))
 
 
 def valid_records(records: DataFrame, n_ids: int, id_base: int = 1) -> DataFrame:
@@ -55,7 +64,7 @@ def valid_records(records: DataFrame, n_ids: int, id_base: int = 1) -> DataFrame
     kept = records.select(*RECORD_COLUMNS).where(
         record_problem(n_ids, id_base).isNull() & (F.col("x") > 0)
     )
-    return kept.dropDuplicates(["shard", "rec"])
+    return dedupe_records(kept)
 
 
 def to_entries(records: DataFrame, n_ids: int, id_base: int = 1) -> DataFrame:
@@ -73,7 +82,7 @@ def quarantine_records(records: DataFrame, n_ids: int, id_base: int = 1) -> Data
         records.select(*RECORD_COLUMNS)
         .withColumn("reason", record_problem(n_ids, id_base))
         .where(F.col("reason").isNotNull())
-        .dropDuplicates(["shard", "rec"])
+        .transform(dedupe_records)
     )
 
 
@@ -87,4 +96,4 @@ def sample_records(records: DataFrame, fraction: float = 0.01, seed: int = SEED)
     kept = records.select(*RECORD_COLUMNS).where(
         fast_uniform(seed, F.col("shard"), F.col("rec")) < F.lit(float(fraction))
     )
-    return kept.dropDuplicates(["shard", "rec"])
+    return dedupe_records(kept)

@@ -17,7 +17,9 @@ from cofactor.operators import neighbors as N
 from cofactor.operators import snapshots as S
 from cofactor.operators.entries import sample_entries
 from cofactor.plans.common import model_of, record_entries, vocab_size
-from cofactor.plans.sql import (COMPLETE_MODELS_CTE, ENTRIES_CTE, MODEL_CTE, SNAPSHOTS_CTE, dot_sql, normal_sql,
+from cofactor.plans.ingest import PARSED_LINES_CTE
+from cofactor.plans.sql import (COMPLETE_MODELS_CTE, ENTRIES_CTE, MODEL_CTE, SCORED_CTE, SNAPSHOTS_CTE, VOCAB_IDS,
+                                dot_sql, normal_model_sql, normal_sql, training_ctes, uniform_model_sql,
                                 uniform_sql, weight_sql, with_)
 from cofactor.plans.training import train
 from cofactor.session import model_row_bytes, new_run_dir, write_table
@@ -334,3 +336,51 @@ SNAPSHOT_DELTAS_SQL = with_(COMPLETE_MODELS_CTE) + f"""SELECT run_id, iteration,
   SELECT cur.run_id, cur.iteration, sqrt({_DELTA}) AS delta
   FROM models cur JOIN models prev ON prev.run_id = cur.run_id AND prev.iteration = cur.iteration - 1
    AND prev.id = cur.id) GROUP BY run_id, iteration"""
+SAMPLED_HISTORY_SQL = with_(ENTRIES_CTE, f""",
+sampled AS (SELECT * FROM entries WHERE {uniform_sql('sample', 'i', 'j')} < 0.01),
+m0 AS ({uniform_model_sql(VOCAB_IDS)})""", training_ctes("sampled", 3, "per_entry")) + (
+    "SELECT iteration::INTEGER AS iteration, cost FROM history")
+NEXT_SNAPSHOT_SQL = with_(ENTRIES_CTE, MODEL_CTE, SCORED_CTE) + """SELECT
+  (SELECT run_id FROM chosen) AS run_id, ((SELECT iteration FROM chosen) + 1)::INTEGER AS iteration,
+  coalesce(sum(cost), 0.0) AS cost FROM terms"""
+_TEXT_ENTRIES_CTE = f""",
+text_entries AS (
+  SELECT i, j, sum(x) AS x FROM good_lines
+  WHERE i BETWEEN 1 AND {TEXT_VOCAB_SIZE} AND j BETWEEN 1 AND {TEXT_VOCAB_SIZE}
+    AND x IS NOT NULL AND isfinite(x) AND x > 0 GROUP BY i, j),
+sampled AS (SELECT * FROM text_entries WHERE {uniform_sql('sample', 'i', 'j')} < 0.01),
+m0 AS ({normal_model_sql(f"SELECT range AS id FROM range(1, {TEXT_VOCAB_SIZE + 1})")})"""
+TEXT_HISTORY_SQL = with_(PARSED_LINES_CTE, _TEXT_ENTRIES_CTE, training_ctes("sampled", 3, "batch")) + (
+    "SELECT iteration::INTEGER AS iteration, cost FROM history")
+_FINAL = "[" + ", ".join(f"{{m}}.w[{k}] + {{m}}.wc[{k}]" for k in range(1, 5)) + "]"
+NEIGHBORS_SQL = with_(MODEL_CTE) + f""", v AS (
+  SELECT id, {_FINAL.format(m='model')} AS v FROM model),
+nz AS (SELECT id, v, sqrt({dot_sql('v', 'v')}) AS n FROM v WHERE sqrt({dot_sql('v', 'v')}) > 0),
+ranked AS (
+  SELECT a.id, b.id AS neighbor, {dot_sql('a.v', 'b.v')} / (a.n * b.n) AS cosine,
+    row_number() OVER (PARTITION BY a.id ORDER BY {dot_sql('a.v', 'b.v')} / (a.n * b.n) DESC, b.id) AS rank
+  FROM nz a JOIN nz b ON a.id <> b.id)
+SELECT id, rank::INTEGER AS rank, neighbor, cosine FROM ranked WHERE rank <= 10"""
+SIMILARITY_SQL = with_(COMPLETE_MODELS_CTE) + f""", forms AS (
+  SELECT lower(nfc_normalize(trim(word))) AS form, min(id) AS id FROM vocab GROUP BY 1),
+rated AS (
+  SELECT least(fa.id, fb.id) AS a, greatest(fa.id, fb.id) AS b, avg(score) AS score
+  FROM word_judgements r
+  JOIN forms fa ON fa.form = lower(nfc_normalize(trim(r.word_a)))
+  JOIN forms fb ON fb.form = lower(nfc_normalize(trim(r.word_b)))
+  WHERE r.score IS NOT NULL GROUP BY 1, 2),
+vecs AS (SELECT run_id, iteration, id, {_FINAL.format(m='models')} AS v FROM models),
+scored AS (
+  SELECT va.run_id, va.iteration, r.score,
+    {dot_sql('va.v', 'vb.v')} / (sqrt({dot_sql('va.v', 'va.v')}) * sqrt({dot_sql('vb.v', 'vb.v')})) AS sim
+  FROM rated r JOIN vecs va ON va.id = r.a
+  JOIN vecs vb ON vb.id = r.b AND vb.run_id = va.run_id AND vb.iteration = va.iteration),
+ranked AS (
+  SELECT run_id, iteration,
+    rank() OVER (PARTITION BY run_id, iteration ORDER BY score)
+      + (count(*) OVER (PARTITION BY run_id, iteration, score) - 1) / 2.0 AS rs,
+    rank() OVER (PARTITION BY run_id, iteration ORDER BY sim)
+      + (count(*) OVER (PARTITION BY run_id, iteration, sim) - 1) / 2.0 AS rv
+  FROM scored)
+SELECT run_id, iteration, count(*) AS pairs, CASE WHEN count(*) >= 2 THEN corr(rs, rv) END AS spearman
+FROM ranked GROUP BY run_id, iteration"""

@@ -19,7 +19,7 @@ from cofactor.operators.entries import sample_entries
 from cofactor.plans.common import model_of, record_entries, vocab_size
 from cofactor.plans.ingest import PARSED_LINES_CTE
 from cofactor.plans.sql import (COMPLETE_MODELS_CTE, ENTRIES_CTE, MODEL_CTE, SCORED_CTE, SNAPSHOTS_CTE, VOCAB_IDS,
-                                dot_sql, normal_model_sql, normal_sql, training_ctes, uniform_model_sql,
+                                dot_sql, finite4, normal_model_sql, normal_sql, training_ctes, uniform_model_sql,
                                 uniform_sql, weight_sql, with_)
 from cofactor.plans.training import train
 from cofactor.session import model_row_bytes, new_run_dir, write_table
@@ -384,3 +384,29 @@ ranked AS (
   FROM scored)
 SELECT run_id, iteration, count(*) AS pairs, CASE WHEN count(*) >= 2 THEN corr(rs, rv) END AS spearman
 FROM ranked GROUP BY run_id, iteration"""
+_STATE_OK = (f"acc_w IS NOT NULL AND acc_wc IS NOT NULL AND acc_b IS NOT NULL AND acc_bc IS NOT NULL "
+             f"AND {finite4('acc_w')} AND {finite4('acc_wc')} AND isfinite(acc_b) AND isfinite(acc_bc) "
+             f"AND list_min(acc_w) >= 1 AND list_min(acc_wc) >= 1 AND acc_b >= 1 AND acc_bc >= 1")
+SNAPSHOT_PROBLEMS_SQL = with_() + f""", ranked AS (
+  SELECT *, struct_pack(w := w, wc := wc, b := b, bc := bc, acc_w := acc_w, acc_wc := acc_wc,
+                        acc_b := acc_b, acc_bc := acc_bc) AS v,
+    row_number() OVER (PARTITION BY run_id, iteration, id ORDER BY saved_at) AS rn
+  FROM model_snapshots),
+firsts AS (SELECT run_id, iteration, id, v AS first_v FROM ranked WHERE rn = 1),
+problems AS (
+  SELECT r.run_id, r.iteration, r.id, r.saved_at,
+    CASE WHEN rn > 1 AND v IS NOT DISTINCT FROM first_v THEN 'duplicate'
+         WHEN rn > 1 THEN 'conflict'
+         WHEN r.id < 1 OR r.id > (SELECT n FROM vocab_size) THEN 'unknown_id'
+         WHEN NOT ({finite4('w')} AND {finite4('wc')}) THEN 'bad_vector'
+         WHEN NOT coalesce(isfinite(b) AND isfinite(bc), false) THEN 'bad_bias'
+         WHEN acc_w IS NULL AND acc_wc IS NULL AND acc_b IS NULL AND acc_bc IS NULL THEN 'no_state'
+         WHEN NOT coalesce({_STATE_OK}, false) THEN 'bad_state' END AS problem
+  FROM ranked r JOIN firsts f USING (run_id, iteration, id)),
+keys AS (SELECT DISTINCT run_id, iteration FROM model_snapshots),
+missing AS (
+  SELECT k.run_id, k.iteration, v.range AS id, NULL::TIMESTAMPTZ AS saved_at, 'missing' AS problem
+  FROM keys k, range(1, (SELECT n FROM vocab_size) + 1) v
+  WHERE NOT EXISTS (SELECT 1 FROM model_snapshots s
+                    WHERE s.run_id = k.run_id AND s.iteration = k.iteration AND s.id = v.range))
+SELECT * FROM problems WHERE problem IS NOT NULL UNION ALL SELECT * FROM missing"""

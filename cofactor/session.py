@@ -85,15 +85,24 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def sized_broadcast(
-    df: DataFrame, n_rows: int, bytes_per_row: int, limit: int = DEFAULT_BROADCAST_BYTES
-) -> DataFrame:
+BROADCAST_CONF = "spark.cofactor.broadcastBytes"
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The largest side, in bytes, that jobs broadcast (``spark.cofactor.broadcastBytes``)."""
+    value = spark.conf.get(BROADCAST_CONF, None)
+    return int(value) if value is not None else DEFAULT_BROADCAST_BYTES
+
+
+def sized_broadcast(df: DataFrame, n_rows: int, bytes_per_row: int, limit: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when its known size fits ``limit``.
 
     ``n_rows`` must be an upper bound that the caller knows, such as the
     vocabulary size; the estimate is ``n_rows * bytes_per_row``. Larger sides
     stay as they are and Spark shuffles them (with adaptive skew handling).
     """
+    if limit is None:
+        limit = broadcast_limit(df.sparkSession)
     if n_rows * bytes_per_row <= limit:
         return F.broadcast(df)
     return df

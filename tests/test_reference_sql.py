@@ -73,6 +73,7 @@ CASES = [
     (models.text_shard_history, models.TEXT_HISTORY_SQL),
     (models.word_neighbors, models.NEIGHBORS_SQL),
     (models.snapshot_similarity, models.SIMILARITY_SQL),
+    (models.snapshot_problems, models.SNAPSHOT_PROBLEMS_SQL),
     (corpus.document_vocabulary, corpus.VOCABULARY_SQL),
     (corpus.document_cooccurrences, corpus.COOCCURRENCE_SQL),
     (corpus.part_cooccurrences, corpus.PART_COOCCURRENCE_SQL),

@@ -117,3 +117,33 @@ def test_training_step_plan(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") <= 1
+
+
+def test_training_without_broadcast_gives_the_same_model(spark, tmp_dir):
+    """Past the broadcast limit the model is joined by shuffles; results must not change."""
+    from cofactor.plans.training import train
+    from cofactor.session import BROADCAST_CONF
+
+    entries = spark.range(1, 400).select((F.col("id") % 37 + 1).alias("i"), (F.col("id") * 7 % 41 + 1).alias("j"),
+                                         (F.col("id") % 13 + 0.5).alias("x")).groupBy("i", "j").agg(
+        F.sum("x").alias("x"))
+    start = init_model(id_range(spark, 41))
+    broadcast = train(entries, start, 41, os.path.join(tmp_dir, "b"), 2)
+    spark.conf.set(BROADCAST_CONF, "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(step(entries, start, 41))
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        shuffled = train(entries, start, 41, os.path.join(tmp_dir, "s"), 2)
+    finally:
+        spark.conf.unset(BROADCAST_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    a = {r["id"]: r for r in broadcast.model.collect()}
+    b = {r["id"]: r for r in shuffled.model.collect()}
+    assert set(a) == set(b)
+    for k in a:
+        for c in ("w", "wc", "acc_w"):
+            assert all(abs(x - y) < 1e-12 for x, y in zip(a[k][c], b[k][c]))
+        assert abs(a[k]["b"] - b[k]["b"]) < 1e-12

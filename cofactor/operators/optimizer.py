@@ -69,10 +69,6 @@ def gradient_sums(scored: DataFrame, d: int = D, squares: bool = True) -> DataFr
         *[F.sum(c).alias(c) for c in names], F.sum("cost").alias("cost"))
 
 
-def _vec(prefix: str, d: int):
-    return F.array(*[F.coalesce(F.col(f"{prefix}{k}"), F.lit(0.0)) for k in range(d)])
-
-
 def _scalar(name: str):
     return F.coalesce(F.col(name), F.lit(0.0))
 

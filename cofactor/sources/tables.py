@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cofactor.session import is_dir
+
 RECORDS = "cooc_records"
 LINES = "cooc_lines"
 SHARD_LOG = "shard_log"
@@ -30,14 +32,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stream_source_path(tables_dir: str, name: str) -> str:
+def stream_source_path(tables_dir: str, name: str, spark: SparkSession | None = None) -> str:
     """A path that the streaming file source accepts for a table.
 
     The file source lists a folder. A table stored as one file is addressed by a
     glob that matches only that file.
     """
     path = table_path(tables_dir, name)
-    if os.path.isdir(path):
+    folder = is_dir(spark, path) if spark is not None else os.path.isdir(path)
+    if folder:
         return path
     return path[:-len(".parquet")] + "[.]parquet"
 

@@ -62,4 +62,4 @@ def run_lines_stream(spark: SparkSession, source: str, state_dir: str,
 
 def streamed_line_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = new_run_dir(spark, "stream-lines")
-    return run_lines_stream(spark, T.stream_source_path(tables_dir, T.LINES), state)
+    return run_lines_stream(spark, T.stream_source_path(tables_dir, T.LINES, spark), state)

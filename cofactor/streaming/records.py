@@ -86,4 +86,4 @@ def streamed_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the binary records of ``tables_dir`` into a fresh entries table."""
     state = new_run_dir(spark, "stream-entries")
     n = vocab_size(spark, tables_dir)
-    return run_entries_stream(spark, T.stream_source_path(tables_dir, T.RECORDS), state, n)
+    return run_entries_stream(spark, T.stream_source_path(tables_dir, T.RECORDS, spark), state, n)

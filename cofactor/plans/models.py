@@ -19,8 +19,8 @@ from cofactor.operators.entries import sample_entries
 from cofactor.plans.common import model_of, record_entries, vocab_size
 from cofactor.plans.ingest import PARSED_LINES_CTE
 from cofactor.plans.sql import (COMPLETE_MODELS_CTE, ENTRIES_CTE, MODEL_CTE, SCORED_CTE, SNAPSHOTS_CTE, VOCAB_IDS,
-                                dot_sql, finite4, normal_model_sql, normal_sql, training_ctes, uniform_model_sql,
-                                uniform_sql, weight_sql, with_)
+                                clean_model_select, dot_sql, finite4, normal_model_sql, normal_sql, resume_ctes,
+                                training_ctes, uniform_model_sql, uniform_sql, weight_sql, with_)
 from cofactor.plans.training import train
 from cofactor.session import model_row_bytes, new_run_dir, write_table
 from cofactor.sources import lines as L
@@ -410,3 +410,8 @@ missing AS (
   WHERE NOT EXISTS (SELECT 1 FROM model_snapshots s
                     WHERE s.run_id = k.run_id AND s.iteration = k.iteration AND s.id = v.range))
 SELECT * FROM problems WHERE problem IS NOT NULL UNION ALL SELECT * FROM missing"""
+RESUMED_RUNS_SQL = with_(ENTRIES_CTE, SNAPSHOTS_CTE, f""",
+starts AS (SELECT run_id, iteration AS start_it FROM latest WHERE iteration < 3),
+start_rows AS ({clean_model_select("model_snapshots s JOIN latest USING (run_id, iteration)")}),
+r0 AS (SELECT m.*, st.start_it FROM start_rows m JOIN starts st USING (run_id))""", resume_ctes("entries", 3)) + (
+    "SELECT run_id, iteration::INTEGER AS iteration, cost FROM resumed")

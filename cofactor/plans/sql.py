@@ -184,3 +184,54 @@ def normal_model_sql(ids: str) -> str:
 
 
 VOCAB_IDS = "SELECT range AS id FROM range(1, (SELECT n FROM vocab_size) + 1)"
+
+
+def _run_step_ctes(k: int, total: int, entries: str) -> str:
+    """Like one batch step of :func:`training_ctes`, for many runs at once: models
+    ``r{k}`` are keyed by ``(run_id, id)`` and carry ``start_it``; a run steps
+    only while ``start_it + k <= total``."""
+    prev = f"r{k - 1}"
+    s = f"{dot_sql('mi.w', 'mj.wc')} + mi.b + mj.bc"
+    wsum = ", ".join(f"sum(g * wc_j[{q + 1}]) AS gw{q}" for q in range(D))
+    csum = ", ".join(f"sum(g * w_i[{q + 1}]) AS gwc{q}" for q in range(D))
+
+    def G(name):
+        return f"coalesce({name}, 0.0)"
+
+    def vec(fmt):
+        return "[" + ", ".join(fmt.format(q=q, q1=q + 1) for q in range(D)) + "]"
+
+    acc_w = vec("m.acc_w[{q1}] + " + G("ws.gw{q}") + " * " + G("ws.gw{q}"))
+    acc_wc = vec("m.acc_wc[{q1}] + " + G("cs.gwc{q}") + " * " + G("cs.gwc{q}"))
+    w = vec("m.w[{q1}] - 0.05 * " + G("ws.gw{q}") + " / sqrt(m.acc_w[{q1}] + " + G("ws.gw{q}") + " * "
+            + G("ws.gw{q}") + ")")
+    wc = vec("m.wc[{q1}] - 0.05 * " + G("cs.gwc{q}") + " / sqrt(m.acc_wc[{q1}] + " + G("cs.gwc{q}") + " * "
+             + G("cs.gwc{q}") + ")")
+    acc_b = f"m.acc_b + {G('ws.gb')} * {G('ws.gb')}"
+    acc_bc = f"m.acc_bc + {G('cs.gbc')} * {G('cs.gbc')}"
+    return f""",
+rt{k} AS (
+  SELECT mi.run_id, mi.start_it, e.i, e.j, mi.w AS w_i, mj.wc AS wc_j,
+    {weight_sql('e.x')} * ({s} - ln(e.x)) AS g,
+    0.5 * ({weight_sql('e.x')} * ({s} - ln(e.x))) * ({s} - ln(e.x)) AS cost
+  FROM {entries} e JOIN {prev} mi ON mi.id = e.i JOIN {prev} mj ON mj.id = e.j AND mj.run_id = mi.run_id
+  WHERE mi.start_it + {k} <= {total}),
+rc{k} AS (SELECT run_id, start_it + {k} AS iteration, sum(cost) AS cost FROM rt{k} GROUP BY run_id, start_it),
+rws{k} AS (SELECT run_id, i AS id, {wsum}, sum(g) AS gb FROM rt{k} GROUP BY run_id, i),
+rcs{k} AS (SELECT run_id, j AS id, {csum}, sum(g) AS gbc FROM rt{k} GROUP BY run_id, j),
+r{k} AS (
+  SELECT m.run_id, m.start_it, m.id, {w} AS w, {wc} AS wc,
+    m.b - 0.05 * {G('ws.gb')} / sqrt({acc_b}) AS b, m.bc - 0.05 * {G('cs.gbc')} / sqrt({acc_bc}) AS bc,
+    {acc_w} AS acc_w, {acc_wc} AS acc_wc, {acc_b} AS acc_b, {acc_bc} AS acc_bc
+  FROM {prev} m LEFT JOIN rws{k} ws ON ws.run_id = m.run_id AND ws.id = m.id
+  LEFT JOIN rcs{k} cs ON cs.run_id = m.run_id AND cs.id = m.id)"""
+
+
+def resume_ctes(entries: str, total: int = 3) -> str:
+    """Continue every run of ``r0`` (models with ``run_id, start_it``) to ``total``
+    iterations; defines ``resumed`` with ``(run_id, iteration, cost)``."""
+    steps = range(1, total)
+    body = "".join(_run_step_ctes(k, total, entries) for k in steps)
+    union = " UNION ALL ".join(f"SELECT * FROM rc{k}" for k in steps)
+    return body + f""",
+resumed AS ({union})"""

@@ -106,3 +106,5 @@ DENSE_ROWS_SQL = with_(ENTRIES_CTE) + """SELECT e.i AS id,
   list_transform(range(1, (SELECT n FROM vocab_size) + 1),
                  lambda k: coalesce(map_from_entries(list(struct_pack(k := e.j, v := e.x)))[k], 0.0)) AS vec
 FROM entries e GROUP BY e.i"""
+COLLIDING_WORDS_SQL = """SELECT form, count(*) AS n, list(id ORDER BY id) AS ids, list(word ORDER BY id) AS words
+FROM (SELECT id, word, trim(lower(nfc_normalize(word))) AS form FROM vocab) GROUP BY form HAVING count(*) >= 2"""

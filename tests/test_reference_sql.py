@@ -52,6 +52,7 @@ CASES = [
     (views.dense_count_rows, views.DENSE_ROWS_SQL),
     (views.id_marginals, views.MARGINALS_SQL),
     (views.capped_weight_share, views.CAP_SHARE_SQL),
+    (views.colliding_words, views.COLLIDING_WORDS_SQL),
     (models.uniform_vectors, models.UNIFORM_VECTORS_SQL),
     (models.normal_vectors, models.NORMAL_VECTORS_SQL),
     (models.zero_biases, models.ZERO_BIASES_SQL),
@@ -74,6 +75,7 @@ CASES = [
     (models.word_neighbors, models.NEIGHBORS_SQL),
     (models.snapshot_similarity, models.SIMILARITY_SQL),
     (models.snapshot_problems, models.SNAPSHOT_PROBLEMS_SQL),
+    (models.resumed_runs, models.RESUMED_RUNS_SQL),
     (corpus.document_vocabulary, corpus.VOCABULARY_SQL),
     (corpus.document_cooccurrences, corpus.COOCCURRENCE_SQL),
     (corpus.part_cooccurrences, corpus.PART_COOCCURRENCE_SQL),

@@ -35,10 +35,19 @@ def word_marginals(entries: DataFrame) -> DataFrame:
         F.sum("re").cast("long").alias("row_entries"), F.sum("ce").cast("long").alias("col_entries"))
 
 
-def top_contexts(entries: DataFrame, vocab: DataFrame, n_vocab: int, k: int = 10) -> DataFrame:
-    """Per row id, its ``k`` strongest contexts by ``x`` (ties by smaller ``j``), spelled out."""
-    w = Window.partitionBy("i").orderBy(F.col("x").desc(), F.col("j").asc())
-    top = entries.select("i", "j", "x").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+def top_contexts(entries: DataFrame, vocab: DataFrame, n_vocab: int, k: int = 10, salts: int = 16) -> DataFrame:
+    """Per row id, its ``k`` strongest contexts by ``x`` (ties by smaller ``j``), spelled out.
+
+    A frequent row word can hold a large share of all entries, so each row is
+    first cut into ``salts`` groups by a hash of ``j``; each group keeps its own
+    top ``k``, and a second window ranks the at most ``salts * k`` survivors.
+    """
+    order = [F.col("x").desc(), F.col("j").asc()]
+    salted = Window.partitionBy("i", "_salt").orderBy(*order)
+    survivors = entries.select("i", "j", "x").withColumn("_salt", F.pmod(F.xxhash64("j"), F.lit(salts))).withColumn(
+        "_r", F.row_number().over(salted)).where(F.col("_r") <= k)
+    w = Window.partitionBy("i").orderBy(*order)
+    top = survivors.select("i", "j", "x").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     words = sized_broadcast(vocab.select(F.col("id").alias("j"), "word"), n_vocab, 96)
     return top.join(words, "j", "left").select("i", F.col("rank").cast("int").alias("rank"), "j", "word", "x")
 

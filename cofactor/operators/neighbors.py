@@ -109,20 +109,21 @@ def nearest_neighbors(spark: SparkSession, vectors: DataFrame, k: int = 10, vec:
 
 def approx_nearest_neighbors(spark: SparkSession, vectors: DataFrame, k: int = 10, vec: str = "v",
                              d: int = D, cluster_size: int = 64, probes: int = 8, block_size: int = 1024,
-                             seed: int = 8) -> DataFrame:
+                             seed: int = 8, max_centroids: int = 4096) -> DataFrame:
     """Approximate top-``k`` neighbours by an inverted-file search.
 
     Centroids are a seeded hash sample of about ``n / cluster_size`` unit
-    vectors (a small table, collected once). Each vector belongs to its nearest
-    centroid; each query searches its ``probes`` nearest clusters. The reported
-    cosine of every returned pair is exact; only some true neighbours may be
-    missed.
+    vectors, at most ``max_centroids`` of them, so the table collected once and
+    broadcast has a fixed bound. Each vector belongs to its nearest centroid;
+    each query searches its ``probes`` nearest clusters, whose members are cut
+    into chunks of at most ``block_size``. The reported cosine of every returned
+    pair is exact; only some true neighbours may be missed.
     """
     units = unit_vectors(vectors, vec, d)
     n = units.count()
     if n == 0:
         return spark.createDataFrame([], "id long, rank int, neighbor long, cosine double")
-    n_clusters = max(1, math.ceil(n / cluster_size))
+    n_clusters = max(1, min(max_centroids, math.ceil(n / cluster_size)))
     cents = units.orderBy(F.xxhash64(F.lit(seed), "id")).limit(n_clusters).collect()
     C = np.array([list(r["u"]) for r in cents], dtype=np.float64)
     p = min(probes, len(C))

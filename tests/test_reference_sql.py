@@ -38,6 +38,7 @@ CASES = [
     (ingest.audited_shards, ingest.SHARD_AUDIT_SQL),
     (ingest.late_deliveries, ingest.LATE_SHARDS_SQL),
     (ingest.upserted_entries, ingest.UPSERTED_ENTRIES_SQL),
+    (ingest.quarantine_summary, ingest.QUARANTINE_SUMMARY_SQL),
     (records.streamed_entries, ingest.ENTRIES_SQL),
     (lines.streamed_line_records, ingest.TYPED_LINES_SQL),
     (batches.streamed_batch_totals, ingest.BATCH_TOTALS_SQL),

@@ -26,10 +26,6 @@ from cofactor.session import model_row_bytes, new_run_dir, write_table
 from cofactor.sources import lines as L
 from cofactor.sources import tables as T
 
-SNAPSHOT_COLUMNS = ["run_id", "iteration", "id", "w", "wc", "b", "bc", "acc_w", "acc_wc", "acc_b", "acc_bc",
-                    "saved_at"]
-
-
 def _ids(spark, tables_dir):
     n = vocab_size(spark, tables_dir)
     return Mo.id_range(spark, n), n
@@ -221,11 +217,7 @@ def next_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_id, iteration = int(key["run_id"]), int(key["iteration"])
     run = new_run_dir(spark, "train-iteration")
     entries = write_table(record_entries(spark, tables_dir, n), os.path.join(run, "entries"))
-    result = train(entries, m, n, run, iterations=1, start_iteration=iteration)
-    snap = result.model.select(F.lit(run_id).cast("long").alias("run_id"),
-                               F.lit(iteration + 1).cast("int").alias("iteration"), "*",
-                               F.current_timestamp().alias("saved_at"))
-    snap.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(os.path.join(run, "snapshots"))
+    result = train(entries, m, n, run, iterations=1, start_iteration=iteration, snapshot_run_id=run_id)
     return result.history.select(F.lit(run_id).cast("long").alias("run_id"), "iteration", "cost")
 
 
@@ -233,7 +225,8 @@ def resumed_runs(spark: SparkSession, tables_dir: str, total_iterations: int = 3
     """Continue every stopped run from its latest complete snapshot to ``total_iterations``.
 
     Each run trains in its own folder, where every resumed iteration is saved as
-    a complete model; the source snapshots are only read.
+    a complete snapshot (``snapshots/iteration=<k>``) and as a model to resume
+    from; the source snapshots are only read.
     """
     n = vocab_size(spark, tables_dir)
     snaps = _snapshots(spark, tables_dir)
@@ -248,11 +241,8 @@ def resumed_runs(spark: SparkSession, tables_dir: str, total_iterations: int = 3
         key = spark.createDataFrame([(run_id, iteration)], "run_id long, iteration int")
         start = S.snapshot_models(snaps, key)
         run = os.path.join(job, f"run={run_id}")
-        result = train(entries, start, n, run, iterations=total_iterations - iteration, start_iteration=iteration)
-        result.model.select(F.lit(run_id).cast("long").alias("run_id"),
-                            F.lit(total_iterations).cast("int").alias("iteration"), "*",
-                            F.current_timestamp().alias("saved_at")).write.mode("overwrite").parquet(
-            os.path.join(run, "snapshot"))
+        result = train(entries, start, n, run, iterations=total_iterations - iteration, start_iteration=iteration,
+                       snapshot_run_id=run_id)
         histories.append(result.history.select(F.lit(run_id).cast("long").alias("run_id"), "iteration", "cost"))
     out = histories[0]
     for h in histories[1:]:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cofactor.functions.vectors import D, dot
-from cofactor.session import new_run_dir, sized_broadcast
+from cofactor.functions.weights import count_weight
+from cofactor.session import model_row_bytes, new_run_dir, sized_broadcast
 
 # Rows per bucket when numbering rows; a bucket is numbered by one window task.
 INDEX_BUCKET_ROWS = 1 << 20
@@ -143,7 +144,7 @@ def pairwise(spark: SparkSession, left: DataFrame, right: DataFrame, n: int, row
     return pairs.join(sized_broadcast(la, n, row_bytes), "pa").join(sized_broadcast(rb, n, row_bytes), "pb")
 
 
-def matmul_rows(spark: SparkSession, a: DataFrame, b: DataFrame, d: int = D) -> DataFrame:
+def matmul(spark: SparkSession, a: DataFrame, b: DataFrame, d: int = D) -> DataFrame:
     """``A · Bᵀ`` for two row tables over the same ids: every ordered pair of
     ids ``(i, j)`` with ``value = a_i · b_j``. Zero products are kept."""
     ids = index_rows(spark, a.select("id", F.col("vec").alias("va")).join(
@@ -177,3 +178,45 @@ def gram(spark: SparkSession, rows: DataFrame, vec: str = "vec") -> DataFrame:
     p = p.where(F.size("v_a") == F.size("v_b"))
     value = F.aggregate(F.zip_with("v_a", "v_b", lambda x, y: x * y), F.lit(0.0), lambda acc, t: acc + t)
     return p.select(F.col("id_a").alias("i"), F.col("id_b").alias("j"), value.alias("value"))
+
+
+def check_shape(model: DataFrame, n_ids: int) -> DataFrame:
+    """Rows and columns of the product ``W · Wcᵀ`` and of both repeated bias
+    matrices, each compared with ``n_ids``: ``(name, n_rows, n_cols, expected, ok)``.
+
+    Every one of these matrices is indexed by the model's ids on both axes, so
+    one aggregate over the model gives the shapes without building ``V**2`` cells.
+    """
+    def ids_with(c):
+        return F.count_distinct(F.when(F.col(c).isNotNull(), F.col("id")))
+
+    stats = model.agg(ids_with("w").alias("w_ids"), ids_with("wc").alias("wc_ids"), ids_with("b").alias("b_ids"),
+                      ids_with("bc").alias("bc_ids"), F.count_distinct("id").alias("ids"))
+    shapes = stats.select(F.inline(F.array(
+        F.struct(F.lit("product").alias("name"), F.col("w_ids").alias("n_rows"), F.col("wc_ids").alias("n_cols")),
+        F.struct(F.lit("word_bias").alias("name"), F.col("ids").alias("n_rows"), F.col("b_ids").alias("n_cols")),
+        F.struct(F.lit("context_bias").alias("name"), F.col("ids").alias("n_rows"), F.col("bc_ids").alias("n_cols")),
+    )))
+    return shapes.select("name", F.col("n_rows").cast("long"), F.col("n_cols").cast("long"),
+                         F.lit(n_ids).cast("long").alias("expected"),
+                         ((F.col("n_rows") == n_ids) & (F.col("n_cols") == n_ids)).alias("ok"))
+
+
+def matrix_residuals(spark: SparkSession, model: DataFrame, entries: DataFrame, d: int = D) -> DataFrame:
+    """``(i, j, r, fr)`` for every ordered pair of the model's ids.
+
+    ``p = w_i · wc_j + b_i + bc_j``; on an observed cell ``r = p - ln x`` and
+    ``fr = f(x) * r``, elsewhere ``r = p`` and ``fr = 0``. The pair space is
+    generated evenly; the observed cells are joined by ``(i, j)``.
+    """
+    ids = index_rows(spark, model.select("id", "w", "wc", "b", "bc"))
+    n = ids.count()
+    pairs = pairwise(spark, ids.select("pos", "id", "w", "b"), ids.select("pos", "id", "wc", "bc"), n,
+                     model_row_bytes(d) // 2)
+    p = dot("w_a", "wc_b", d) + F.col("b_a") + F.col("bc_b")
+    scored = pairs.select(F.col("id_a").alias("i"), F.col("id_b").alias("j"), p.alias("p"))
+    joined = scored.join(entries.select("i", "j", "x"), ["i", "j"], "left")
+    observed = F.col("x").isNotNull()
+    r = F.when(observed, F.col("p") - F.log("x")).otherwise(F.col("p"))
+    fr = F.when(observed, count_weight("x") * (F.col("p") - F.log("x"))).otherwise(F.lit(0.0))
+    return joined.select("i", "j", r.alias("r"), fr.alias("fr"))

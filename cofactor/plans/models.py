@@ -8,8 +8,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofactor.functions.vectors import D, dot
-from cofactor.functions.weights import count_weight
 from cofactor.operators import diagnostics as G
 from cofactor.operators import matrix as X
 from cofactor.operators import model as Mo
@@ -22,7 +20,7 @@ from cofactor.plans.sql import (COMPLETE_MODELS_CTE, ENTRIES_CTE, MODEL_CTE, SCO
                                 clean_model_select, dot_sql, finite4, normal_model_sql, normal_sql, resume_ctes,
                                 training_ctes, uniform_model_sql, uniform_sql, weight_sql, with_)
 from cofactor.plans.training import train
-from cofactor.session import model_row_bytes, new_run_dir, write_table
+from cofactor.session import new_run_dir, write_table
 from cofactor.sources import lines as L
 from cofactor.sources import tables as T
 
@@ -138,7 +136,7 @@ def word_vector_cells(spark, tables_dir):
 
 def word_context_product(spark, tables_dir):
     m, _ = _model(spark, tables_dir)
-    return X.matmul_rows(spark, m.select("id", F.col("w").alias("vec")), m.select("id", F.col("wc").alias("vec")))
+    return X.matmul(spark, m.select("id", F.col("w").alias("vec")), m.select("id", F.col("wc").alias("vec")))
 
 
 def word_bias_matrix(spark, tables_dir):
@@ -163,27 +161,11 @@ def numbered_word_vectors(spark, tables_dir):
 def model_shape_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and columns of the product and both bias matrices, which must be V by V.
 
-    The shapes follow from the operands: every matrix is indexed by the model's
-    ids on both axes, so one aggregate over M gives them without building the
-    ``V**2`` cells. Raises when any check fails.
+    Writes the check table, and raises when any matrix has the wrong shape.
     """
     m, n = _model(spark, tables_dir)
-    stats = m.agg(
-        F.count_distinct(F.when(F.col("w").isNotNull(), F.col("id"))).alias("w_ids"),
-        F.count_distinct(F.when(F.col("wc").isNotNull(), F.col("id"))).alias("wc_ids"),
-        F.count_distinct(F.when(F.col("b").isNotNull(), F.col("id"))).alias("b_ids"),
-        F.count_distinct(F.when(F.col("bc").isNotNull(), F.col("id"))).alias("bc_ids"),
-        F.count_distinct("id").alias("ids"))
-    shapes = stats.select(F.inline(F.array(
-        F.struct(F.lit("product").alias("name"), F.col("w_ids").alias("n_rows"), F.col("wc_ids").alias("n_cols")),
-        F.struct(F.lit("word_bias").alias("name"), F.col("ids").alias("n_rows"), F.col("b_ids").alias("n_cols")),
-        F.struct(F.lit("context_bias").alias("name"), F.col("ids").alias("n_rows"), F.col("bc_ids").alias("n_cols")),
-    )))
-    out = shapes.select("name", F.col("n_rows").cast("long"), F.col("n_cols").cast("long"),
-                        F.lit(n).cast("long").alias("expected"),
-                        ((F.col("n_rows") == n) & (F.col("n_cols") == n)).alias("ok"))
     run = new_run_dir(spark, "shape-check")
-    out = write_table(out, os.path.join(run, "shapes"))
+    out = write_table(X.check_shape(m, n), os.path.join(run, "shapes"))
     bad = [r["name"] for r in out.where(~F.col("ok")).collect()]
     if bad:
         raise ValueError(f"matrices are not {n} by {n}: {', '.join(sorted(bad))}")
@@ -193,17 +175,7 @@ def model_shape_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def all_pair_residuals(spark, tables_dir):
     """``(i, j, r, fr)`` for every ordered pair of ids of M; observed cells carry the log term."""
     m, n = _model(spark, tables_dir)
-    entries = record_entries(spark, tables_dir, n)
-    ids = X.index_rows(spark, m.select("id", "w", "wc", "b", "bc"))
-    n_ids = ids.count()
-    pairs = X.pairwise(spark, ids.select("pos", "id", "w", "b"), ids.select("pos", "id", "wc", "bc"), n_ids,
-                       model_row_bytes(D) // 2)
-    p = dot("w_a", "wc_b", D) + F.col("b_a") + F.col("bc_b")
-    scored = pairs.select(F.col("id_a").alias("i"), F.col("id_b").alias("j"), p.alias("p"))
-    joined = scored.join(entries, ["i", "j"], "left")
-    r = F.when(F.col("x").isNotNull(), F.col("p") - F.log("x")).otherwise(F.col("p"))
-    fr = F.when(F.col("x").isNotNull(), count_weight("x") * (F.col("p") - F.log("x"))).otherwise(F.lit(0.0))
-    return joined.select("i", "j", r.alias("r"), fr.alias("fr"))
+    return X.matrix_residuals(spark, m, record_entries(spark, tables_dir, n))
 
 
 # Training from saved and fresh models.

@@ -117,7 +117,7 @@ def test_divergence_raises(spark, model, tmp_dir):
 def test_word_context_product(spark, model):
     w = model.select("id", F.col("w").alias("vec"))
     wc = model.select("id", F.col("wc").alias("vec"))
-    rows = by_key(X.matmul_rows(spark, w, wc, d=2).collect(), "i", "j")
+    rows = by_key(X.matmul(spark, w, wc, d=2).collect(), "i", "j")
     expected = [[0.04, 0.01, 0.10, 0.11], [0.05, -0.11, 0.09, -0.09], [0.00, 0.14, 0.04, 0.26],
                 [0.15, -0.05, 0.35, 0.25]]
     assert len(rows) == 16

@@ -96,3 +96,23 @@ def test_entry_plan_pushes_filters_and_prunes(spark, data_root):
         scored._jdf.queryExecution().executedPlan().toString()
     shards = recs.select("shard").distinct()._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<shard:string>" in shards
+
+
+def test_train_from_file_and_history(spark, tmp_dir):
+    from cofactor.plans.training import loss_history, train_from_file, train_iteration
+
+    path = os.path.join(tmp_dir, "counts.txt")
+    with open(path, "w") as f:
+        # Made-up counts for the test: every pair of ids 1..40 at distance 1..3.
+        for i in range(1, 41):
+            for j in range(max(1, i - 3), min(40, i + 3) + 1):
+                f.write(f"{i} {j} {1 + (i * j) % 7}\n")
+    run = os.path.join(tmp_dir, "run")
+    result = train_from_file(spark, path, run, n_ids=40, fraction=1.0, iterations=2)
+    hist = [tuple(r) for r in result.history.orderBy("iteration").collect()]
+    again = [tuple(r) for r in loss_history(spark, run).orderBy("iteration").collect()]
+    assert [h[0] for h in hist] == [1, 2]
+    assert all(math.isclose(a[1], b[1], rel_tol=1e-12) for a, b in zip(hist, again))
+    more = train_iteration(spark.read.parquet(os.path.join(run, "entries")), result.model, 40, run, 3)
+    assert [r["iteration"] for r in more.history.collect()] == [3]
+    assert [r["iteration"] for r in loss_history(spark, run).orderBy("iteration").collect()] == [1, 2, 3]

@@ -147,3 +147,24 @@ def test_training_without_broadcast_gives_the_same_model(spark, tmp_dir):
         for c in ("w", "wc", "acc_w"):
             assert all(abs(x - y) < 1e-12 for x, y in zip(a[k][c], b[k][c]))
         assert abs(a[k]["b"] - b[k]["b"]) < 1e-12
+
+
+def test_hot_pair_is_combined_before_its_shuffle(spark):
+    """A third of all records on one pair: the sum runs map-side first, and the
+    de-duplication shuffle is keyed by record, not by pair."""
+    from cofactor.sources.records import to_entries
+
+    n = 30000
+    recs = spark.range(n).select(
+        F.concat(F.lit("s"), (F.col("id") % 50).cast("string"), F.lit(".bin")).alias("shard"),
+        F.col("id").alias("rec"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 97 + 1).cast("long").alias("i"),
+        F.when(F.col("id") % 3 == 0, F.lit(2)).otherwise(F.col("id") % 89 + 1).cast("long").alias("j"),
+        F.lit(0.5).alias("x"))
+    entries = to_entries(recs.unionByName(recs), 100)
+    plan = _plan(entries)
+    assert "partial_sum" in plan
+    assert "hashpartitioning(shard" in plan
+    hot = entries.where((F.col("i") == 1) & (F.col("j") == 2)).first()["x"]
+    assert hot == 0.5 * (n // 3 + sum(1 for k in range(n) if k % 3 and k % 97 + 1 == 1 and k % 89 + 1 == 2))
+    assert abs(entries.agg(F.sum("x")).first()[0] - 0.5 * n) < 1e-6

@@ -59,8 +59,9 @@ def test_resumed_runs_continue_each_run(spark, data_root):
     expected = {(run, it) for run, last in latest.items() for it in range(last + 1, 4)}
     assert {(r["run_id"], r["iteration"]) for r in got} == expected
     assert all(math.isfinite(r["cost"]) and r["cost"] > 0 for r in got)
-    saved = spark.read.parquet(os.path.join(spark.conf.get("spark.checkpoint.dir"), "runs", "resume-*", "run=*",
-                                            "snapshots"))
+    runs = os.path.join(spark.conf.get("spark.checkpoint.dir"), "runs")
+    newest = max((os.path.join(runs, d) for d in os.listdir(runs) if d.startswith("resume-")), key=os.path.getmtime)
+    saved = spark.read.parquet(os.path.join(newest, "run=*", "snapshots"))
     assert {(r["run_id"], r["iteration"]) for r in saved.select("run_id", "iteration").distinct().collect()} >= expected
     assert snaps.count() == T.read_table(spark, f"{data_root}/sf0.01", T.SNAPSHOTS).count()
 

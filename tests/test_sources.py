@@ -13,6 +13,8 @@ from cofactor.sources import lines as L
 from cofactor.sources import records as R
 from cofactor.sources import shards as S
 
+SR_SCHEMA = "shard string, rec long, i long, j long, x double"
+
 
 def write_text(path, lines):
     os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -188,3 +190,25 @@ def test_shard_audit_statuses(spark):
     assert got["short.bin"][3] == "short" and got["long.bin"][3] == "long"
     assert got["missing.bin"][3] == "missing" and got["unknown.bin"][3] == "unknown"
     assert got["stray.bin"] == ("bin", 0, 1, "unlogged") and got["t.txt"] == ("text", 0, 1, "unlogged")
+
+
+def test_upsert_resumes_after_a_stop(spark, tmp_dir):
+    from cofactor.plans.upsert import committed_version, merge_deliveries, upsert_log
+
+    day = 24 * 3600
+    log_rows = [("a.bin", "bin", 1, 0, S.BATCH_EPOCH_SECONDS + 60, 2),
+                ("b.bin", "bin", 1, 1, S.BATCH_EPOCH_SECONDS + day + 60, 2),
+                ("a.bin", "bin", 1, 0, S.BATCH_EPOCH_SECONDS + day + 120, 2),   # redelivered next day
+                ("t.txt", "text", 1, 1, S.BATCH_EPOCH_SECONDS + 2 * day, 1)]
+    log = spark.createDataFrame(log_rows, "shard string, fmt string, writer int, batch int, t long, n_records long") \
+        .select("shard", "fmt", "writer", "batch", F.timestamp_seconds("t").alias("written_at"), "n_records")
+    recs = spark.createDataFrame([("a.bin", 0, 1, 2, 1.0), ("a.bin", 1, 2, 1, 2.0), ("b.bin", 0, 1, 2, 4.0),
+                                  ("b.bin", 1, 9, 9, 4.0), ("c.bin", 0, 1, 2, 8.0)], SR_SCHEMA)
+    state = os.path.join(tmp_dir, "state")
+    # The job stopped after merging the first day's delivery.
+    merge_deliveries(spark, state, log.where(F.col("shard") == "a.bin").limit(1), recs, 3)
+    assert committed_version(spark, state) == 1
+    got = {(r["i"], r["j"]): r["x"] for r in upsert_log(spark, state, log, recs, 3).collect()}
+    assert got == {(1, 2): 5.0, (2, 1): 2.0}
+    again = {(r["i"], r["j"]): r["x"] for r in upsert_log(spark, state, log, recs, 3).collect()}
+    assert again == got

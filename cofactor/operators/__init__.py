@@ -1,0 +1 @@
+"""DataFrame operators: entries, models, snapshots, the objective, updates, matrices, corpora, neighbours, diagnostics."""

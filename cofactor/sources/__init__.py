@@ -1,0 +1 @@
+"""Readers, validators and quarantines for count shards, text lines, text files and the delivery log."""

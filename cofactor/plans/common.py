@@ -10,6 +10,7 @@ from cofactor.sources.records import to_entries
 
 
 def vocab_size(spark: SparkSession, tables_dir: str) -> int:
+    """V, the number of vocabulary rows of the data folder."""
     return T.vocab_size(T.read_table(spark, tables_dir, T.VOCAB))
 
 

@@ -52,70 +52,87 @@ def _inputs(spark, tables_dir):
 
 
 def entry_scores(spark, tables_dir):
+    """Score of every entry under M: ``w_i · wc_j + b_i + bc_j``."""
     return O.score_pairs(*_inputs(spark, tables_dir))
 
 
 def entry_residuals(spark, tables_dir):
+    """Per entry, the score minus ``ln x``."""
     return O.residuals(*_inputs(spark, tables_dir))
 
 
 def entry_weighted_residuals(spark, tables_dir):
+    """Per entry, the residual times the capped count weight."""
     return O.weighted_residuals(*_inputs(spark, tables_dir))
 
 
 def model_total_cost(spark, tables_dir):
+    """The weighted least-squares cost of M over all entries, and the entry count."""
     return O.total_cost(*_inputs(spark, tables_dir))
 
 
 def model_cost_by_word(spark, tables_dir):
+    """The cost of M per row word, to find the words it fits worst."""
     return O.cost_by_word(*_inputs(spark, tables_dir))
 
 
 def entry_scaled_gradients(spark, tables_dir):
+    """Per entry, the weighted residual times the learning rate."""
     return P.scale_gradients(*_inputs(spark, tables_dir))
 
 
 def entry_word_terms(spark, tables_dir):
+    """Per entry, the gradient term of the row word's vector."""
     return P.word_gradient_terms(*_inputs(spark, tables_dir))
 
 
 def entry_context_terms(spark, tables_dir):
+    """Per entry, the gradient term of the context word's vector, keyed by the context id."""
     return P.context_gradient_terms(*_inputs(spark, tables_dir))
 
 
 def id_vector_gradients(spark, tables_dir):
+    """Summed scaled vector gradient terms per id, by row and by context."""
     return P.sum_vector_gradients(*_inputs(spark, tables_dir))
 
 
 def id_squared_gradients(spark, tables_dir):
+    """Summed squares of the scaled vector terms per id, entry by entry."""
     return P.sum_squared_gradients(*_inputs(spark, tables_dir))
 
 
 def id_bias_gradients(spark, tables_dir):
+    """Summed scaled residuals per id, by row and by context."""
     return P.sum_bias_gradients(*_inputs(spark, tables_dir))
 
 
 def stepped_vectors(spark, tables_dir):
+    """Vectors of M after one step of the per-entry rule."""
     return P.update_vectors(*_inputs(spark, tables_dir))
 
 
 def stepped_biases(spark, tables_dir):
+    """Biases of M after one step of the per-entry rule."""
     return P.update_biases(*_inputs(spark, tables_dir))
 
 
 def stepped_vector_totals(spark, tables_dir):
+    """Vector squared-gradient totals of M after one per-entry step."""
     return P.update_vector_accumulators(*_inputs(spark, tables_dir))
 
 
 def stepped_bias_totals(spark, tables_dir):
+    """Bias squared-gradient totals of M after one per-entry step, one row per id."""
     return P.update_bias_accumulators(*_inputs(spark, tables_dir))
 
 
 def adagrad_updated_model(spark, tables_dir):
+    """M after one diagonal AdaGrad step, the default training rule."""
     return P.adagrad_step(*_inputs(spark, tables_dir))
 
 
 def per_entry_updated_model(spark, tables_dir):
+    """M after one step of the per-entry rule."""
     return P.per_entry_step(*_inputs(spark, tables_dir))
 
 

@@ -32,22 +32,27 @@ def _ids(spark, tables_dir):
 # Starting models.
 
 def uniform_vectors(spark, tables_dir):
+    """Seeded uniform word and context vectors for ids 1..V."""
     return Mo.init_uniform(_ids(spark, tables_dir)[0])
 
 
 def normal_vectors(spark, tables_dir):
+    """Seeded standard normal word and context vectors for ids 1..V."""
     return Mo.init_normal(_ids(spark, tables_dir)[0])
 
 
 def zero_biases(spark, tables_dir):
+    """Zero word and context biases for ids 1..V."""
     return Mo.init_biases(_ids(spark, tables_dir)[0])
 
 
 def unit_accumulators(spark, tables_dir):
+    """Squared-gradient totals of one for every parameter of ids 1..V."""
     return Mo.init_accumulators(_ids(spark, tables_dir)[0])
 
 
 def starting_model(spark, tables_dir):
+    """The complete starting model: uniform vectors, zero biases, unit totals."""
     return Mo.init_model(_ids(spark, tables_dir)[0])
 
 
@@ -65,11 +70,13 @@ def snapshot_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resumable_snapshots(spark, tables_dir):
+    """Per run, the newest complete snapshot a stopped run can restart from."""
     n = vocab_size(spark, tables_dir)
     return S.latest_complete_snapshot(_snapshots(spark, tables_dir), n)
 
 
 def chosen_model(spark, tables_dir):
+    """M: the most trained complete snapshot, one clean row per id."""
     n = vocab_size(spark, tables_dir)
     return S.current_model(_snapshots(spark, tables_dir), n)
 
@@ -91,6 +98,7 @@ def complete_snapshot_costs(spark, tables_dir):
 
 
 def consecutive_snapshot_deltas(spark, tables_dir):
+    """How far parameters moved between consecutive complete snapshots of each run."""
     _, models, _ = _complete_models(spark, tables_dir)
     return G.snapshot_deltas(models)
 
@@ -120,31 +128,37 @@ def exported_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_neighbors(spark, tables_dir):
+    """The ten nearest words of every word by cosine of ``w + wc`` (exact)."""
     m, _ = _model(spark, tables_dir)
     return N.nearest_neighbors(spark, G.final_vectors(m))
 
 
 def approx_word_neighbors(spark, tables_dir):
+    """Ten near words of every word by cosine of ``w + wc`` (inverted-file search)."""
     m, _ = _model(spark, tables_dir)
     return N.approx_nearest_neighbors(spark, G.final_vectors(m))
 
 
 def word_vector_cells(spark, tables_dir):
+    """M's word vectors as one cell per element."""
     m, _ = _model(spark, tables_dir)
     return X.rows_to_cells(m.select("id", F.col("w").alias("vec")))
 
 
 def word_context_product(spark, tables_dir):
+    """``W · Wcᵀ`` over every ordered pair of ids of M."""
     m, _ = _model(spark, tables_dir)
     return X.matmul(spark, m.select("id", F.col("w").alias("vec")), m.select("id", F.col("wc").alias("vec")))
 
 
 def word_bias_matrix(spark, tables_dir):
+    """The word-bias vector repeated as every row of a square matrix."""
     m, _ = _model(spark, tables_dir)
     return X.broadcast_vector(spark, m.select("id", F.col("b").alias("value")))
 
 
 def bias_elementwise(spark, tables_dir):
+    """Word and context biases combined by id, as a product and as a sum."""
     m, _ = _model(spark, tables_dir)
     b = m.select("id", F.col("b").alias("value"))
     bc = m.select("id", F.col("bc").alias("value"))
@@ -154,6 +168,7 @@ def bias_elementwise(spark, tables_dir):
 
 
 def numbered_word_vectors(spark, tables_dir):
+    """M's word vectors numbered consecutively from zero by id."""
     m, _ = _model(spark, tables_dir)
     return X.index_rows(spark, m.select("id", F.col("w").alias("vec"))).select("pos", "id", "vec")
 

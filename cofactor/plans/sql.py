@@ -24,14 +24,17 @@ def uniform_sql(tag: str, a: str, b: str, seed: int = 8) -> str:
 
 
 def normal_sql(tag1: str, tag2: str, a: str, b: str) -> str:
+    """A seeded standard normal draw from two hash uniforms."""
     return f"(sqrt(-2.0 * ln({uniform_sql(tag1, a, b)})) * cos(2.0 * pi() * {uniform_sql(tag2, a, b)}))"
 
 
 def weight_sql(x: str = "x") -> str:
+    """The capped power weight of a count."""
     return f"(CASE WHEN {x} > 100.0 THEN 1.0 ELSE pow({x} / 100.0, 0.75) END)"
 
 
 def finite4(v: str) -> str:
+    """True when a list holds exactly four finite, non-null values."""
     return f"({v} IS NOT NULL AND len({v}) = 4 AND len(list_filter({v}, lambda e: e IS NOT NULL AND isfinite(e))) = 4)"
 
 
@@ -178,6 +181,7 @@ def uniform_model_sql(ids: str) -> str:
 
 
 def normal_model_sql(ids: str) -> str:
+    """The seeded normal starting model over the ids selected by ``ids``."""
     return UNIFORM_MODEL_TEMPLATE.format(
         w=", ".join(normal_sql("w1", "w2", "id", str(k)) for k in range(D)),
         wc=", ".join(normal_sql("wc1", "wc2", "id", str(k)) for k in range(D)), ids=ids)

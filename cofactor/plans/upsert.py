@@ -48,6 +48,7 @@ def _mark(spark: SparkSession, path: str) -> None:
 
 
 def read_state(spark: SparkSession, state_dir: str) -> tuple[int, DataFrame | None, DataFrame | None]:
+    """The newest committed version, with its entries table and shard ledger."""
     n = committed_version(spark, state_dir)
     if n == 0:
         return 0, None, None
@@ -58,13 +59,19 @@ def read_state(spark: SparkSession, state_dir: str) -> tuple[int, DataFrame | No
 def merge_deliveries(spark: SparkSession, state_dir: str, deliveries: DataFrame, records: DataFrame,
                      n_ids: int) -> int:
     """Merge the shards named in ``deliveries`` (log rows) into the table; returns
-    the new committed version. Shards already merged are skipped."""
+    the committed version after the merge. Shards already merged are skipped,
+    and a merge with nothing new commits no new version."""
     n, entries, ledger = read_state(spark, state_dir)
     shards = deliveries.select("shard").distinct()
     if ledger is not None:
         shards = shards.join(ledger, "shard", "left_anti")
     new_shards = write_table(shards, os.path.join(_version_dir(state_dir, n + 1), "new_shards"))
-    recs = records.join(F.broadcast(new_shards), "shard", "left_semi") if new_shards.count() < 1_000_000 \
+    n_new = new_shards.count()
+    if n_new == 0:
+        # Nothing new to merge: the committed version stays current.
+        return n
+    # The shard list is broadcast only while it is provably small.
+    recs = records.join(F.broadcast(new_shards), "shard", "left_semi") if n_new < 1_000_000 \
         else records.join(new_shards, "shard", "left_semi")
     quarantine_records(recs, n_ids).write.mode("overwrite").parquet(
         os.path.join(_version_dir(state_dir, n + 1), "quarantine"))

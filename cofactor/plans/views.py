@@ -19,35 +19,43 @@ def _entries(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
 
 
 def sampled_entries(spark, tables_dir):
+    """The reproducible 1% sample of the entries (seed 8)."""
     return E.sample_entries(_entries(spark, tables_dir)[0], 0.01)
 
 
 def entry_neg_logs(spark, tables_dir):
+    """``-ln x`` of every entry."""
     return E.neg_log_counts(_entries(spark, tables_dir)[0])
 
 
 def entry_weights(spark, tables_dir):
+    """The capped power weight of every entry."""
     return E.weight_counts(_entries(spark, tables_dir)[0])
 
 
 def mirrored_pairs(spark, tables_dir):
+    """Every entry's pair in both directions, duplicates kept."""
     return E.symmetrize_pairs(_entries(spark, tables_dir)[0])
 
 
 def count_matrix_shape(spark, tables_dir):
+    """The inferred shape and cell count of the count matrix."""
     return X.inferred_shape(X.coordinate_matrix(_entries(spark, tables_dir)[0]))
 
 
 def transposed_counts(spark, tables_dir):
+    """The count matrix with rows and columns swapped."""
     return X.transpose(X.coordinate_matrix(_entries(spark, tables_dir)[0]))
 
 
 def symmetric_counts(spark, tables_dir):
+    """The count matrix plus its transpose."""
     cells = X.coordinate_matrix(_entries(spark, tables_dir)[0])
     return X.matrix_add(cells, X.transpose(cells))
 
 
 def mutual_count_products(spark, tables_dir):
+    """The count matrix times its transpose, cell by cell."""
     cells = X.coordinate_matrix(_entries(spark, tables_dir)[0])
     return X.hadamard(cells, X.transpose(cells))
 
@@ -59,23 +67,28 @@ def dense_count_rows(spark, tables_dir):
 
 
 def id_marginals(spark, tables_dir):
+    """Per id, totals and entry counts as row word and as context word."""
     return G.word_marginals(_entries(spark, tables_dir)[0])
 
 
 def strongest_contexts(spark, tables_dir):
+    """Per row word, its ten strongest contexts, spelled out."""
     entries, n = _entries(spark, tables_dir)
     return G.top_contexts(entries, T.read_table(spark, tables_dir, T.VOCAB), n)
 
 
 def entry_count_quantiles(spark, tables_dir):
+    """Approximate quantiles of the entry counts."""
     return G.count_quantiles(_entries(spark, tables_dir)[0])
 
 
 def capped_weight_share(spark, tables_dir):
+    """How many entries reach the weight cap, and the total weight."""
     return G.weight_cap_share(_entries(spark, tables_dir)[0])
 
 
 def colliding_words(spark, tables_dir):
+    """Vocabulary words that collide after case, space and Unicode normalisation."""
     return G.vocab_collisions(T.read_table(spark, tables_dir, T.VOCAB))
 
 

@@ -210,5 +210,6 @@ def test_upsert_resumes_after_a_stop(spark, tmp_dir):
     assert committed_version(spark, state) == 1
     got = {(r["i"], r["j"]): r["x"] for r in upsert_log(spark, state, log, recs, 3).collect()}
     assert got == {(1, 2): 5.0, (2, 1): 2.0}
+    version = committed_version(spark, state)
     again = {(r["i"], r["j"]): r["x"] for r in upsert_log(spark, state, log, recs, 3).collect()}
-    assert again == got
+    assert again == got and committed_version(spark, state) == version

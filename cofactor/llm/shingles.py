@@ -1,13 +1,4 @@
-"""Word shingles of whole texts, hashed in bulk inside Arrow tasks.
-
-Words are the maximal runs of characters other than ``[\\x20\\x09-\\x0D]``, with
-A-Z lower-cased. The bytes of many texts are hashed together with NumPy: a
-running polynomial gives the hash of any word from two of its prefix sums, and
-``size`` neighbouring word hashes are mixed into one 64-bit shingle hash.
-
-Texts are taken in pieces of about ``PIECE_BYTES``, so the memory a task needs
-does not follow the size of its batch; one longer text is a piece of its own.
-"""
+"""Sets of hashed word shingles and their MinHash signatures, for whole texts."""
 
 from __future__ import annotations
 
@@ -18,122 +9,52 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# Functions of this module run in Python workers; they travel by value, so the
-# workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PIECE_BYTES = 1 << 20
-SEED = 20_240
-BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    """The splitmix64 finaliser: spreads every input bit over the whole word."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    factors = np.full(n, base, np.uint64)
-    factors[0] = 1
-    return np.cumprod(factors)
+from cofactor.llm.words import SEED, WordHasher, mix, pieces
 
-
-def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column and its offsets; null texts are empty."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
-    data = column.buffers()[2]
-    raw = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
-    return raw, offsets
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class ShingleHasher:
-    """Distinct shingle hashes per text, for shingles of ``size`` words."""
-
-    def __init__(self, size: int, seed: int = SEED):
-        rng = np.random.default_rng(seed)
-        self.size = size
-        table = rng.integers(1, 1 << 63, 256, dtype=np.uint64)
-        lower = np.arange(256)
-        lower[65:91] += 32
-        self.table = table[lower]
-        self.places = rng.integers(1, 1 << 63, size, dtype=np.uint64) | np.uint64(1)
-        self.space = np.zeros(256, bool)
-        self.space[[9, 10, 11, 12, 13, 32]] = True
-        self.powers = self.inverses = np.zeros(0, np.uint64)
-
-    def _grow(self, n: int) -> None:
-        if n > len(self.powers):
-            n = max(n, 2 * PIECE_BYTES)
-            self.powers, self.inverses = _powers(BASE, n), _powers(pow(BASE, -1, 1 << 64), n)
-
-    def words(self, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all words in order, and each text's first word (one entry more than texts)."""
-        lo = offsets[0]
-        raw, at = raw[lo:offsets[-1]], offsets - lo
-        n = len(raw)
-        if n == 0:
-            return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
-        self._grow(n + 1)
-        word = ~self.space[raw]
-        first, last = word.copy(), word.copy()
-        first[1:] &= ~word[:-1]
-        last[:-1] &= ~word[1:]
-        filled = at[1:] > at[:-1]
-        begin, end = at[:-1][filled], at[1:][filled] - 1
-        first[begin], last[end] = word[begin], word[end]
-        starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(self.table[raw] * self.powers[:n], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * self.inverses[starts] + (ends - starts).astype(np.uint64))
-        return hashes, np.searchsorted(starts, at)
-
-    def sets(self, raw: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """Sorted distinct shingle hashes of each text; a text of fewer words is one
-        shingle, and one without words has none."""
-        hashes, cuts = self.words(raw, offsets)
-        k = self.size
-        rolled = np.zeros(max(0, len(hashes) - k + 1), np.uint64)
-        for j in range(k):
-            rolled += hashes[j:j + len(rolled)] * self.places[j]
-        rolled = mix(rolled)
-        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            if b - a >= k:
-                yield np.unique(rolled[a:b - k + 1])
-            elif b > a:
-                short = (hashes[a:b] * self.places[:b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
-                yield mix(np.array([short], np.uint64))
-            else:
-                yield np.zeros(0, np.uint64)
-
-    def column_sets(self, column: pa.Array) -> Iterator[np.ndarray]:
-        """``sets`` over a whole string column, piece by piece."""
-        raw, offsets = text_buffers(column)
-        start, n = 0, len(offsets) - 1
-        while start < n:
-            stop = int(np.searchsorted(offsets, offsets[start] + PIECE_BYTES, side="right")) - 1
-            stop = min(max(stop, start + 1), n)
-            yield from self.sets(raw, offsets[start:stop + 1])
-            start = stop
+    """Distinct hashes of ``size`` neighbouring words; words lie between ``[\\x20\\x09-\\x0D]``."""
+
+    def __init__(self, size: int):
+        self.words = WordHasher()
+        self.places = np.random.default_rng(SEED + 1).integers(1, 1 << 63, size, dtype=np.uint64) | np.uint64(1)
+
+    def sets(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """Each text's sorted set. A text of fewer words is one shingle; one without words has none."""
+        k = len(self.places)
+        for _, _, raw, offsets in pieces(column):
+            words = self.words.find(raw, offsets)
+            hashes = self.words.hashes(words, words.starts, words.ends)
+            rolled = np.zeros(max(0, len(hashes) - k + 1), np.uint64)
+            for j in range(k):
+                rolled += hashes[j:j + len(rolled)] * self.places[j]
+            rolled = mix(rolled)
+            cuts = words.first.tolist()
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                if b - a >= k:
+                    yield np.unique(rolled[a:b - k + 1])
+                elif b > a:
+                    short = (hashes[a:b] * self.places[:b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
+                    yield mix(np.array([short], np.uint64))
+                else:
+                    yield np.zeros(0, np.uint64)
 
 
 class MinHasher:
     """``n_hashes`` minima of universal hashes ``a * x + b`` over a shingle set."""
 
-    def __init__(self, n_hashes: int, seed: int = SEED + 1):
-        rng = np.random.default_rng(seed)
+    def __init__(self, n_hashes: int):
+        rng = np.random.default_rng(SEED + 2)
         self.a = rng.integers(0, 1 << 32, (n_hashes, 1), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
         self.b = rng.integers(0, 1 << 32, (n_hashes, 1), dtype=np.uint64).astype(np.uint32)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
-        """The minima, as 32-bit numbers; ``shingles`` must not be empty."""
+        """The minima, as 32-bit numbers, of a set that is not empty."""
         x = (shingles >> np.uint64(32)).astype(np.uint32)
-        out = None
+        low = None
         for i in range(0, len(x), 4096):
-            low = (x[i:i + 4096] * self.a + self.b).min(axis=1)
-            out = low if out is None else np.minimum(out, low)
-        return out
+            part = (x[i:i + 4096] * self.a + self.b).min(axis=1)
+            low = part if low is None else np.minimum(low, part)
+        return low

@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 from cofactor.session import new_run_dir, path_exists, write_table
 from cofactor.sources.tables import DOCUMENTS, read_table
 
-MARK, OTHER = "", ""
+MARK, OTHER = chr(0xE000), chr(0xE001)
 PARTS = 3  # a match splits a text into what precedes it, its prefix and its value
 FOUND = "array<struct<start:int,end:int>>"
 

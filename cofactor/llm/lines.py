@@ -89,6 +89,13 @@ def dedup_lines(documents: DataFrame, text: str = "text", doc_id: str = "doc_id"
                         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"), kept.alias("kept"))
 
 
+def without_repeated_lines(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The same rows and columns, each text without the lines it loses."""
+    done = dedup_lines(documents, text, doc_id)
+    left = F.when(F.col("n_dropped") > 0, F.col("kept")).otherwise(F.col(f"row.`{text}`"))
+    return done.select(F.col("row").withField(f"`{text}`", left).alias("row")).select("row.*")
+
+
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, its lines, the lines it loses and a digest of the text that is left."""
     done = dedup_lines(read_table(spark, tables_dir, DOCUMENTS).select("doc_id", "text"))

@@ -145,23 +145,49 @@ def train(documents: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -
     return fit(rows, lists.flatten().to_numpy().astype(np.int64), table["label"].to_numpy().astype(np.int64))
 
 
+class Scorer:
+    """Probabilities of label 1 for columns of texts."""
+
+    def __init__(self, model: FactorizationMachine):
+        self.model, self.hasher = model, TermHasher()
+        self.slots = np.full(BUCKETS, -1)
+        self.slots[model.buckets] = np.arange(len(model.buckets))
+
+    def scores(self, column: pa.Array) -> np.ndarray:
+        margin = np.full(len(column), float(self.model.bias))
+        for rows, terms in self.hasher.terms(column, self.slots):
+            if len(rows):
+                some, place = np.unique(rows, return_inverse=True)
+                margin[some] = self.model.margins(len(some), place, terms)[0]
+        return 1 / (1 + np.exp(-margin))
+
+
 def score(documents: DataFrame, model: FactorizationMachine, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``(doc_id, score)`` for every row, ``score`` being the probability of label 1."""
     sent = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     def run(batches):
-        model, hasher = FactorizationMachine(**sent.value), TermHasher()
-        slots = np.full(BUCKETS, -1)
-        slots[model.buckets] = np.arange(len(model.buckets))
+        scorer = Scorer(FactorizationMachine(**sent.value))
         for batch in batches:
-            margin = np.full(len(batch), model.bias)
-            for rows, terms in hasher.terms(batch[1], slots):
-                margin[rows] = model.margins(len(batch), rows, terms)[0][rows]
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(1 / (1 + np.exp(-margin)))], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch[0], pa.array(scorer.scores(batch[1]))], names=["doc_id", "score"])
 
     return documents.select(F.col(doc_id).cast("long"), text).mapInArrow(run, "doc_id long, score double")
 
 
+def without_toxic(documents: DataFrame, model: FactorizationMachine, text: str = "text",
+                  threshold: float = THRESHOLD) -> DataFrame:
+    """The same rows and columns without texts that score ``threshold`` or more."""
+    sent = documents.sparkSession.sparkContext.broadcast(vars(model))
+    at = documents.columns.index(text)
+
+    def run(batches):
+        scorer = Scorer(FactorizationMachine(**sent.value))
+        for batch in batches:
+            yield batch.filter(pa.array(scorer.scores(batch[at]) < threshold))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def held_out(doc_id: str = "doc_id"):
     """A third of all ids, whose labels are never learned."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1

@@ -56,7 +56,7 @@ def line_hashes(documents: DataFrame, text: str, doc_id: str, min_chars: int) ->
         "id", "version", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
 
 
-def repeated_positions(hashes: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def repeated_positions(hashes: DataFrame, work: str, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``(id, version, dropped)``: the ascending positions of the lines each text loses."""
     if min_documents == 2:  # two different ids: no need to count them
         counted = hashes.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(
@@ -64,7 +64,9 @@ def repeated_positions(hashes: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     else:
         counted = hashes.select("h1", "h2", "id").distinct().groupBy("h1", "h2").agg(
             F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents)
-    marked = hashes.join(counted.select("h1", "h2", "first"), ["h1", "h2"]).where(F.col("id") != F.col("first"))
+    # Written out, so both sides of the join are shuffled for it and a very frequent line can be split.
+    repeated = write_table(counted.select("h1", "h2", "first"), os.path.join(work, "repeated"))
+    marked = hashes.join(repeated, ["h1", "h2"]).where(F.col("id") != F.col("first"))
     return marked.groupBy("id", "version").agg(F.sort_array(F.collect_set("pos")).alias("dropped"))
 
 
@@ -74,7 +76,7 @@ def dedup_lines(documents: DataFrame, text: str = "text", doc_id: str = "doc_id"
     spark = documents.sparkSession
     work = work_dir or new_run_dir(spark, "line-copies")
     hashes = write_table(line_hashes(documents, text, doc_id, min_chars), os.path.join(work, "lines"))
-    dropped = repeated_positions(hashes, min_documents)
+    dropped = repeated_positions(hashes, work, min_documents)
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
                             F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"))
     # The narrow side is hashed, so the texts are shuffled but never sorted.

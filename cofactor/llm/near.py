@@ -78,11 +78,12 @@ def shingle_sets(documents: DataFrame, words: int, text: str, doc_id: str) -> Da
     return documents.select(F.col(doc_id).cast("long"), F.xxhash64(text), text).mapInArrow(run, schema)
 
 
-def buckets(classes: DataFrame) -> DataFrame:
+def buckets(classes: DataFrame, work: str) -> DataFrame:
     """``(band, key, doc_id, size)`` for every bucket of two or more classes."""
     placed = classes.select("doc_id", F.posexplode("bands").alias("band", "key"))
     shared = placed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    return placed.join(shared, ["band", "key"])
+    # Written out, so both sides of the join are shuffled for it and a large bucket can be split.
+    return placed.join(write_table(shared, os.path.join(work, "shared")), ["band", "key"])
 
 
 def _forest(a: np.ndarray, b: np.ndarray, strength: np.ndarray) -> list[int]:
@@ -206,7 +207,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tex
     # A class is named by its smallest id.
     classes = write_table(filled.groupBy("set1", "set2", "n_shingles").agg(F.min(F.struct(
         "doc_id", "version", "bands", "signature")).alias("c")).select("set1", "set2", "n_shingles", "c.*"), os.path.join(work, "classes"))
-    members = write_table(buckets(classes), os.path.join(work, "buckets"))
+    members = write_table(buckets(classes, work), os.path.join(work, "buckets"))
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     signed = classes.select("doc_id", "signature")
     links, found = None, signed.withColumn("component", F.col("doc_id"))

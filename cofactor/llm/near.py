@@ -7,14 +7,17 @@ similarity of their sets is at least ``percent`` in a hundred.
 2. Each class gets ``HASHES`` universal hash minima. Every ``ROWS`` of them form a band, and
    classes that agree on a band share a bucket. With 32 bands of 4, a pair at a similarity
    of 0.8 meets in at least one bucket but for 5 cases in a hundred million.
-3. Inside a bucket, signatures are compared as arrays, and pairs whose signatures differ too
-   much are never written. A large bucket is cut into blocks, each pair of blocks
-   being a task's row, so none is gathered whole.
-4. In a first turn each bucket proposes only a spanning forest of its most similar pairs.
-   They are confirmed on the full sets and joined to components by alternating large-star
-   and small-star steps. In a second turn, buckets that still hold several
-   components propose every pair between them. So copies cost a link each, not one per pair,
-   and no link between components is lost.
+3. Inside a bucket, signatures are compared as arrays. Of the pairs whose signatures do not differ
+   too much, only a spanning forest is written, the most similar first. These are
+   confirmed on the full sets and joined to components by alternating large-star and
+   small-star steps.
+4. The forests also join all classes that any possible link could connect, to families. Inside each family,
+   all pairs between different components are compared, first by signature, then by their
+   full sets, and only links that join two components are written. So copies cost a link each, not
+   one per pair, and no link between components is lost.
+
+Large buckets and families are cut into blocks, and each pair of blocks is a row of its own, so none
+is gathered whole.
 
 Defined cases: a text without words, or null, has an empty set and is linked with nothing,
 not even with another one. A text with fewer words than a shingle is one shingle. Rows that
@@ -86,73 +89,80 @@ def buckets(classes: DataFrame, work: str) -> DataFrame:
     return placed.join(write_table(shared, os.path.join(work, "shared")), ["band", "key"])
 
 
-def _forest(a: np.ndarray, b: np.ndarray, strength: np.ndarray) -> list[int]:
-    """Places of the pairs that form a spanning forest, the strongest first."""
-    parent: dict[int, int] = {}
+class Forest:
+    """Joins groups, and tells whether two are joined already."""
 
-    def root(x):
-        while parent.get(x, x) != x:
-            parent[x] = x = parent.get(parent[x], parent[x])
+    def __init__(self):
+        self.parent: dict[int, int] = {}
+
+    def root(self, x: int) -> int:
+        while (up := self.parent.get(x, x)) != x:
+            self.parent[x] = x = self.parent.get(up, up)
         return x
 
-    chosen = []
-    for n in np.argsort(-strength, kind="stable").tolist():
-        x, y = root(int(a[n])), root(int(b[n]))
-        if x != y:
-            parent[x] = y
-            chosen.append(n)
-    return chosen
+    def join(self, x: int, y: int) -> None:
+        self.parent[self.root(x)] = self.root(y)
+
 
+def _similar_pairs(groups: np.ndarray, sides: np.ndarray, signatures: np.ndarray, floor: float):
+    """Places ``(x, y)`` of members of different groups with similar signatures, the most similar first.
+    Side 0 meets side 1; a block paired with itself has side 2 only."""
+    x, y, same = [], [], []
+    for n in range(len(groups) - 1):
+        rest = np.flatnonzero((groups[n + 1:] != groups[n]) & ((sides[n + 1:] != sides[n]) | (sides[n] == 2))) + n + 1
+        share = (signatures[rest] == signatures[n]).mean(1)
+        good = share >= floor
+        x.append(np.full(good.sum(), n))
+        y.append(rest[good])
+        same.append(share[good])
+    order = np.argsort(-np.concatenate(same), kind="stable")
+    return zip(np.concatenate(x)[order].tolist(), np.concatenate(y)[order].tolist())
 
-def _bucket_pairs(floor: float, forest: bool):
+
+def _linked(words: int, percent: int, floor: float, exact: bool):
+    """For each row of members, pairs that join two groups; with ``exact``, only real links."""
     def run(batches):
+        shingles = ShingleHasher(words)
         for batch in batches:
-            left, right = [], []
+            a, b = [], []
             for members in batch[0]:
-                ids = members.values.field(0).to_numpy()
-                groups = members.values.field(1).to_numpy()
-                sides = members.values.field(2).to_numpy()
-                signatures = np.frombuffer(b"".join(members.values.field(3).to_pylist()), np.uint8).reshape(len(ids), HASHES)
-                if (groups == groups[0]).all():
-                    continue
-                a, b, same = [], [], []
-                for n in range(len(ids) - 1):
-                    # Side 0 meets side 1; a block paired with itself has side 2 only.
-                    rest = np.flatnonzero((groups[n + 1:] != groups[n]) & ((sides[n + 1:] != sides[n]) | (sides[n] == 2))) + n + 1
-                    share = (signatures[rest] == signatures[n]).mean(1)
-                    good = share >= floor
-                    a.append(np.full(good.sum(), ids[n]))
-                    b.append(ids[rest[good]])
-                    same.append(share[good])
-                a, b, same = np.concatenate(a), np.concatenate(b), np.concatenate(same)
-                if forest and len(a) > 1:
-                    chosen = _forest(a, b, same)
-                    a, b = a[chosen], b[chosen]
-                left.append(np.minimum(a, b))
-                right.append(np.maximum(a, b))
-            if left:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left), pa.int64()), pa.array(
-                    np.concatenate(right), pa.int64())], names=["a", "b"])
+                ids, groups, sides, signatures, *texts = members.values.flatten()
+                ids, groups = ids.to_pylist(), groups.to_numpy()
+                signatures = np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(len(ids), HASHES)
+                sets = list(shingles.sets(texts[0])) if exact else []
+                forest = Forest()
+                for x, y in _similar_pairs(groups, sides.to_numpy(), signatures, floor):
+                    g, h = int(groups[x]), int(groups[y])
+                    if forest.root(g) != forest.root(h) and (not exact or is_link(sets[x], sets[y], percent)):
+                        forest.join(g, h)
+                        a.append(min(ids[x], ids[y]))
+                        b.append(max(ids[x], ids[y]))
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
     return run
 
 
-def candidates(members: DataFrame, classes: DataFrame, percent: int, forest: bool) -> DataFrame:
-    """Distinct pairs ``(a, b)`` of classes in a common bucket, in different components and with similar signatures.
-    ``classes`` holds ``doc_id, component, signature``."""
-    known = members.join(classes, "doc_id")
+def is_link(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def linked(members: DataFrame, key: list[str], words: int, percent: int, exact: bool = False) -> DataFrame:
+    """Distinct pairs ``(a, b)`` that join groups of members with the same ``key``. ``members`` also holds ``size``, the
+    number of members with that key, ``doc_id``, ``component``, ``signature`` and, for ``exact``, ``text``."""
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.hash("doc_id"), blocks)
     # Each member goes to every pair of blocks that its own block is part of.
     pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda o: F.struct(
         F.least(own, o).alias("low"), F.greatest(own, o).alias("high"),
         F.when(own == o, 2).when(own < o, 0).otherwise(1).alias("side")))
-    dealt = known.select("band", "key", "doc_id", "component", "signature", F.explode(pairs).alias("p"))
-    gathered = dealt.groupBy("band", "key", "p.low", "p.high").agg(F.collect_list(
-        F.struct("doc_id", "component", "p.side", "signature")).alias("members"), F.min("component").alias("first"),
-        F.max("component").alias("last")).where("first < last").select("members")
+    data = ["signature", "text"] if exact else ["signature"]
+    gathered = members.select(*key, "doc_id", "component", *data, F.explode(pairs).alias("p")).groupBy(
+        *key, "p.low", "p.high").agg(
+            F.collect_list(F.struct("doc_id", "component", "p.side", *data)).alias("members"),
+            F.min("component").alias("first"), F.max("component").alias("last")).where("first < last").select("members")
     p = percent / 100
     floor = p - ERRORS * (p * (1 - p) / HASHES) ** 0.5
-    return gathered.mapInArrow(_bucket_pairs(floor, forest), "a long, b long").distinct()
+    return gathered.mapInArrow(_linked(words, percent, floor, exact), "a long, b long").distinct()
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -160,9 +170,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     def run(batches):
         shingles = ShingleHasher(words)
         for batch in batches:
-            keep = [100 * both >= percent * (len(x) + len(y) - both)
-                    for x, y in zip(shingles.sets(batch[2]), shingles.sets(batch[3]))
-                    for both in [len(np.intersect1d(x, y, assume_unique=True))]]
+            keep = [is_link(x, y, percent) for x, y in zip(shingles.sets(batch[2]), shingles.sets(batch[3]))]
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in (batch[0], batch[1])], names=["a", "b"])
 
     # The pairs are the narrow side of both joins, so texts are hashed to them, not sorted.
@@ -210,20 +218,25 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, tex
     members = write_table(buckets(classes, work), os.path.join(work, "buckets"))
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     signed = classes.select("doc_id", "signature")
-    links, found = None, signed.withColumn("component", F.col("doc_id"))
-    for turn, forest in enumerate((True, False)):
-        pairs = write_table(candidates(members, found, percent, forest), os.path.join(work, f"pairs-{turn}"))
-        named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        wanted = classes.select("doc_id", "version").join(named, "doc_id", "left_semi")
-        chosen = write_table(texts.join(wanted.hint("shuffle_hash"), ["doc_id", "version"], "left_semi").select("doc_id", "text"),
-                             os.path.join(work, f"texts-{turn}"))
-        sure = write_table(confirmed(pairs, chosen, words, percent), os.path.join(work, f"links-{turn}"))
-        links = sure if links is None else links.unionByName(sure)
-        if turn == 0:
-            joined = components(links, os.path.join(work, "components-0"))
-            found = signed.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    alone = signed.withColumn("component", F.col("doc_id"))
+    pairs = write_table(linked(members.join(alone, "doc_id"), ["band", "key"], words, percent), os.path.join(work, "pairs"))
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = classes.select("doc_id", "version").join(named, "doc_id", "left_semi")
+    chosen = write_table(texts.join(wanted.hint("shuffle_hash"), ["doc_id", "version"], "left_semi").select(
+        "doc_id", "text"), os.path.join(work, "texts"))
+    links = write_table(confirmed(pairs, chosen, words, percent), os.path.join(work, "links"))
+
+    families = components(pairs, os.path.join(work, "families")).withColumnRenamed("component", "family")
+    joined = families.join(components(links, os.path.join(work, "linked")), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    open_families = write_table(joined.groupBy("family").agg(
+        F.count(F.lit(1)).alias("size"), F.min("component").alias("first"), F.max("component").alias("last")).where(
+            "size > 2 AND first < last").select("family", "size"), os.path.join(work, "open-families"))
+    relatives = joined.join(open_families, "family").join(signed, "doc_id").join(chosen, "doc_id")
+    more = write_table(linked(relatives, ["family"], words, percent, exact=True), os.path.join(work, "more-links"))
+    links = links.unionByName(more)
     # Copies never enter the component steps: each row finds its class by its set, and that its component.
-    every = components(links, os.path.join(work, "components-1"))
+    every = components(links, os.path.join(work, "components"))
     placed = classes.join(every, "doc_id", "left").select(
         "set1", "set2", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     return sets.join(placed, ["set1", "set2", "n_shingles"], "left").select(

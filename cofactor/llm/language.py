@@ -43,6 +43,7 @@ CHAIN = 128
 PER_LANGUAGE = 400
 RUN_WORDS = 24  # mean words before a training chain changes its language
 EPOCHS = 6
+LEAST_STEPS = 100  # small samples are gone through more often
 CHAINS_AT_ONCE = 64
 RATE = 0.2
 UNKNOWN = "und"
@@ -137,7 +138,8 @@ def fit(texts: pa.Array, labels: list[str]) -> LanguageField:
     totals = [np.full((BUCKETS, k), 1e-6), 1e-6, np.full((k, k), 1e-6)]
     places = [np.flatnonzero(of == n) for n in range(k)]
     places = [p for p in places if len(p)]
-    for _ in range(EPOCHS):
+    steps = -(-len(counts) // (CHAIN * CHAINS_AT_ONCE))
+    for _ in range(max(EPOCHS, -(-LEAST_STEPS // steps))):
         lengths = rng.geometric(1 / RUN_WORDS, runs)
         side = rng.integers(0, len(places), runs)
         starts = np.array([places[s][i] for s, i in zip(side, (rng.random(runs) * [len(places[s]) for s in side]).astype(int))])

@@ -75,8 +75,9 @@ def scan_texts(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         ["blob", "kind", "n"]).withColumns(
         {"end": F.sum("size").over(order).cast("int"), "start": (F.sum("size").over(order) - F.col("size") - F.lag("size").over(
             order)).cast("int")})
-    spans = parts.where((F.col("n") % PARTS == PARTS - 1) & (F.col("size") >= F.col("min_chars"))).groupBy(
-        "blob", "kind", "version").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    counts = (F.col("n") % PARTS == PARTS - 1) & (F.col("size") >= F.col("min_chars"))
+    spans = parts.groupBy("blob", "kind", "version").agg(F.sort_array(F.collect_list(F.when(
+        counts, F.struct("start", "end")))).alias("spans"))
     # What a rule has read but not matched is on record too, or it would be read again.
     clear = scanned.where(F.size("sizes") == 1).select("blob", "kind", "version", F.array().cast(FOUND).alias("spans"))
     return spans.select("blob", "kind", "version", F.col("spans").cast(FOUND)).unionByName(clear)

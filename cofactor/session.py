@@ -37,8 +37,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; a cluster needs a shared folder for checkpoints"
             )
+        # The setting itself is fixed once a session runs; the context keeps the folder.
         path = tempfile.mkdtemp(prefix="cofactor-")
-        spark.conf.set(CHECKPOINT_CONF, path)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path

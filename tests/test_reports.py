@@ -6,12 +6,13 @@ import os
 import unicodedata
 
 import numpy as np
+import pytest
 
 from cofactor.operators import diagnostics as G
 from cofactor.operators.entries import sample_entries
 from cofactor.operators.model import id_range, init_model
 from cofactor.plans import models
-from cofactor.plans.training import model_path, resume, train, written_iterations
+from cofactor.plans.training import DivergedError, model_path, resume, train, written_iterations
 from cofactor.sources import records as R
 from cofactor.sources import tables as T
 
@@ -52,6 +53,18 @@ def test_resume_equals_uninterrupted_training(spark, tmp_dir):
     assert spark.read.parquet(model_path(run, 3)).count() == 3
 
 
+def test_unknown_ids_and_diverged_runs_are_refused(spark, tmp_dir):
+    start = init_model(id_range(spark, 2))
+    entry = lambda i, j, x: spark.createDataFrame([(1, 2, 3.0), (i, j, x)], "i long, j long, x double")
+    for i, j in ((1, 3), (3, 1)):
+        with pytest.raises(ValueError, match="not in the model"):
+            train(entry(i, j, 1.0), start, 2, os.path.join(tmp_dir, "unknown"), 1)
+    run = os.path.join(tmp_dir, "diverged")
+    for _ in range(2):  # the second time from the folder that the first left behind
+        with pytest.raises(DivergedError):
+            resume(entry(2, 1, float("inf")), start, 2, run, 1)
+
+
 def test_resumed_runs_continue_each_run(spark, data_root):
     got = models.resumed_runs(spark, f"{data_root}/sf0.01").collect()
     snaps = T.read_table(spark, f"{data_root}/sf0.01", T.SNAPSHOTS)

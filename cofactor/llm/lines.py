@@ -45,11 +45,13 @@ def _lines(text: str) -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n")
 
 
-def line_hashes(documents: DataFrame, text: str, doc_id: str, min_chars: int) -> DataFrame:
-    """``(id, version, pos, h1, h2)`` for every line that is long enough. ``version``, a hash of the
-    text, tells rows apart that repeat a ``doc_id``."""
+def line_hashes(documents: DataFrame, text: str, doc_id: str, min_chars: int, spared: str | None = None) -> DataFrame:
+    """``(id, version, pos, h1, h2)`` for every line that is long enough and does not match ``spared``. ``version``, a
+    hash of the text, tells rows apart that repeat a ``doc_id``."""
     exploded = documents.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), F.posexplode(_lines(text)).alias("pos", "line"))
+    if spared is not None:
+        exploded = exploded.where(~F.col("line").rlike(spared))
     keyed = exploded.where(F.char_length("line") >= min_chars).select(
         "id", "version", "pos", line_key(F.col("line")).alias("key"))
     return keyed.where(F.char_length("key") >= min_chars).select(
@@ -71,11 +73,12 @@ def repeated_positions(hashes: DataFrame, work: str, min_documents: int = MIN_DO
 
 
 def dedup_lines(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", min_chars: int = MIN_CHARS,
-                min_documents: int = MIN_DOCUMENTS, work_dir: str | None = None) -> DataFrame:
-    """``(row, n_lines, n_dropped, kept)``: every input row as the struct ``row``, and the text that is left."""
+                min_documents: int = MIN_DOCUMENTS, work_dir: str | None = None, spared: str | None = None) -> DataFrame:
+    """``(row, n_lines, n_dropped, kept)``: every input row as the struct ``row``, and the text that is left. Lines that
+    match the pattern ``spared`` always stay."""
     spark = documents.sparkSession
     work = work_dir or new_run_dir(spark, "line-copies")
-    hashes = write_table(line_hashes(documents, text, doc_id, min_chars), os.path.join(work, "lines"))
+    hashes = write_table(line_hashes(documents, text, doc_id, min_chars, spared), os.path.join(work, "lines"))
     dropped = repeated_positions(hashes, work, min_documents)
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
                             F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"))
@@ -91,9 +94,10 @@ def dedup_lines(documents: DataFrame, text: str = "text", doc_id: str = "doc_id"
                         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"), kept.alias("kept"))
 
 
-def without_repeated_lines(documents: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The same rows and columns, each text without the lines it loses."""
-    done = dedup_lines(documents, text, doc_id)
+def without_repeated_lines(documents: DataFrame, text: str = "text", doc_id: str = "doc_id",
+                           spared: str | None = None) -> DataFrame:
+    """The same rows and columns, each text without the lines it loses; none of them match ``spared``."""
+    done = dedup_lines(documents, text, doc_id, spared=spared)
     left = F.when(F.col("n_dropped") > 0, F.col("kept")).otherwise(F.col(f"row.`{text}`"))
     return done.select(F.col("row").withField(f"`{text}`", left).alias("row")).select("row.*")
 

@@ -44,11 +44,20 @@ class Rule:
     min_chars: int
 
 
+# A private key reaches from its first line to its last, whatever stands between them except other such
+# lines. Without a last line it reaches as far as its headers and base64 lines do; these may be quoted, indented or
+# joined by a written-out ``\n``. All repetitions are possessive: they neither go back nor recurse.
+KEY_BEGIN, KEY_END = (f"-----{edge} [A-Z ]{{0,40}}PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+UP_TO_END = f"[^-]*+(?:-(?!----)[^-]*+)*+{KEY_END}"
+GAP = r"""(?:\\[nrt]|[\s"'>,#*])"""
+KEY_LINES = (rf"(?:{GAP}*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{GAP}*+[A-Za-z0-9+/]{{16,}}+={{0,2}})++"
+             rf"""(?:{GAP}++[A-Za-z0-9+/]{{1,15}}+={{0,2}}(?=[\x20\t]*+(?:[\r\n"'\\]|$)))?""")
+
 RULES = (
     Rule("assign", 1, r"""((?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)""", 8),
     Rule("access", 1, r"()(AKIA[A-Z0-9]{12,})", 16),
     Rule("hex", 1, r"()([0-9a-f]{32,})", 32),
-    Rule("private_key", 1, r"()(-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----)", 1),
+    Rule("private_key", 2, f"()({KEY_BEGIN}(?:{UP_TO_END}|{KEY_LINES})?)", 1),
 )
 BASE_KINDS = ("assign", "access", "hex")
 

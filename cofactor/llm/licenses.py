@@ -11,6 +11,11 @@ templates in an ordinary hash join on their size; most passages fit none and go
 further. Before that, a text is only taken apart if it holds one of a few telling words: a passage
 that reaches the threshold lacks so few bigrams of a template that it must hold one of them. The templates are a small table given by the caller and are broadcast.
 
+Notices also stand inside sentences, or run over several lines and paragraphs among other text. So the places of all
+template bigrams are looked up in the words of the whole text, and each run of words that begins and ends
+with one and can reach the threshold is compared too. In such a run, words foreign to the notice count each time.
+The similarity of a notice that makes up a whole line, paragraph or text is that of the whole.
+
 Defined cases: a null or empty text, and a passage of one word, match nothing. A licence
 found more than once in a document is reported once, with its best similarity. Repeated rows
 count as one document.
@@ -64,11 +69,16 @@ def words_of(passage: Column) -> Column:
     return F.filter(F.split(F.lower(passage), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def bigrams_of(words: str) -> Column:
-    """The set of neighbouring words; fewer than two words have none."""
+def neighbours(words: str) -> Column:
+    """All pairs of neighbouring words in their order; fewer than two words have none."""
     pairs = F.transform(F.sequence(F.lit(0), F.size(words) - 2), lambda i: F.concat_ws(
         " ", F.get(words, i), F.get(words, i + 1)))
-    return F.when(F.size(words) > 1, F.array_distinct(pairs)).otherwise(F.array().cast("array<string>"))
+    return F.when(F.size(words) > 1, pairs).otherwise(F.array().cast("array<string>"))
+
+
+def bigrams_of(words: str) -> Column:
+    """The set of neighbouring words."""
+    return F.array_distinct(neighbours(words))
 
 
 def telling_words(templates: list[tuple[str, str]], threshold: float) -> list[str]:
@@ -100,6 +110,41 @@ def passages(documents: DataFrame, text: str, doc_id: str) -> DataFrame:
         "doc_id", words_of(F.col("unit")).alias("words"))
 
 
+def runs(documents: DataFrame, templates: list[tuple[str, str]], threshold: float, text: str, doc_id: str) -> DataFrame:
+    """``(doc_id, version, license, run)`` for runs of words that are like a template, wherever they stand; ``run`` holds
+    ``(similarity, first, last)``, the best run from each beginning. ``version`` is a hash of the text."""
+    spark = documents.sparkSession
+    known = spark.createDataFrame([(n, *t) for n, t in enumerate(templates)], "template int, license string, notice string").select(
+        "template", "license", words_of(F.col("notice")).alias("words")).select(
+        "template", "license", neighbours("words").alias("all"), bigrams_of("words").alias("bigrams"))
+    m = F.size("bigrams")
+    # A run with d of m bigrams and u foreign ones is alike by 2 d / (d + u + m).
+    sizes = known.select("template", "license", m.alias("m"), F.ceil(m * threshold / (2 - threshold) - 1e-9).cast("int").alias("least"),
+                         F.floor(2 * m * (1 - threshold) / threshold + 1e-9).cast("int").alias("foreign"),
+                         F.floor(F.size("all") * (2 - threshold) / threshold + 1e-9).cast("int").alias("longest"))
+    parts = known.select("template", F.posexplode("bigrams").alias("part", "bigram"))
+    words = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("version"), words_of(F.col(text)).alias("words"))
+    placed = words.select("doc_id", "version", F.posexplode_outer(neighbours("words")).alias("at", "bigram"))
+    hits = placed.join(F.broadcast(parts), "bigram").groupBy("doc_id", "version", "template").agg(
+        F.sort_array(F.collect_set(F.struct("at", "part"))).alias("hits")).join(F.broadcast(sizes), "template").where(
+        F.size("hits") >= F.col("least")).withColumns({"at": F.col("hits.at"), "part": F.col("hits.part")})
+    foreign = lambda i, k: F.get("at", k) - F.get("at", i) - (k - i)
+    starts = F.filter(F.sequence(F.lit(0), F.size("at") - F.col("least")), lambda i: foreign(
+        i, i + F.col("least") - 1) <= F.col("foreign"))
+
+    def best(i: Column) -> Column:
+        ends = F.sequence(i + F.col("least") - 1, F.least(F.size("at"), i + F.col("longest")) - 1)
+
+        def compared(k: Column) -> Column:
+            common = F.size(F.array_distinct(F.slice("part", i + 1, k - i + 1)))
+            return F.struct((2 * common / (common + foreign(i, k) + F.col("m"))).alias("similarity"),
+                            F.get("at", i).alias("first"), F.get("at", k).alias("last"))
+        return F.array_max(F.transform(ends, compared))
+
+    return hits.withColumn("start", F.explode(starts)).select("doc_id", "version", "license", best(F.col("start")).alias("run")).where(
+        F.col("run.similarity") >= threshold)
+
+
 def license_matches(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD,
                     text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``(doc_id, license, similarity)`` for every licence found in a document."""
@@ -117,8 +162,12 @@ def license_matches(documents: DataFrame, templates: list[tuple[str, str]] = TEM
     sized = passages(hopeful, text, doc_id).select("doc_id", bigrams_of("words").alias("bigrams")).withColumn(
         "size", F.coalesce(F.size("bigrams"), F.lit(0)).cast("long"))
     common = F.size(F.array_intersect("bigrams", "template"))
-    return sized.join(F.broadcast(fitting), "size").withColumn("similarity", 2 * common / (F.col("size") + F.col("m"))).where(
-        F.col("similarity") >= threshold).groupBy("doc_id", "license").agg(F.max("similarity").alias("similarity"))
+    whole = sized.join(F.broadcast(fitting), "size").withColumn("similarity", 2 * common / (F.col("size") + F.col("m"))).where(
+        F.col("similarity") >= threshold).select("doc_id", "license", F.col("similarity").alias("whole"), F.lit(None).cast("double").alias("run"))
+    inside = runs(hopeful, templates, threshold, text, doc_id).select(
+        "doc_id", "license", F.lit(None).cast("double").alias("whole"), F.col("run.similarity").alias("run"))
+    return whole.unionByName(inside).groupBy("doc_id", "license").agg(
+        F.coalesce(F.max("whole"), F.max("run")).alias("similarity"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ template bigrams are looked up in the words of the whole text, and each run of w
 with one and can reach the threshold is compared too. In such a run, words foreign to the notice count each time.
 The similarity of a notice that makes up a whole line, paragraph or text is that of the whole.
 
+Some notices differ in a word or two. Of runs that overlap, only the most similar one counts, and
+of equally similar ones the longest, so each passage names one licence.
+
 Defined cases: a null or empty text, and a passage of one word, match nothing. A licence
 found more than once in a document is reported once, with its best similarity. Repeated rows
 count as one document.
@@ -43,17 +46,32 @@ compliance with the License. You may obtain a copy of the License at http://www.
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
 an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License."""),
+    ("AGPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+option) any later version."""),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
+option) any later version."""),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
 option) any later version."""),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("LGPL-2.0", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
+option) any later version."""),
+    ("LGPL-2.1", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at
+your option) any later version."""),
+    ("LGPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+option) any later version."""),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -145,6 +163,20 @@ def runs(documents: DataFrame, templates: list[tuple[str, str]], threshold: floa
         F.col("run.similarity") >= threshold)
 
 
+def best_runs(found: DataFrame) -> DataFrame:
+    """``(doc_id, license, similarity)`` of the licences in ``runs``; ``similarity`` is null for those whose runs all overlap
+    better ones."""
+    ranked = found.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("run.similarity")).alias("order"), (F.col("run.first") - F.col("run.last")).alias("size"), "license",
+        F.col("run.first").alias("first"), F.col("run.last").alias("last")))).alias("ranked"))
+    none = F.filter("ranked", lambda r: F.lit(False))
+    kept = F.aggregate("ranked", none, lambda kept, r: F.when(F.exists(kept, lambda k: (k["first"] <= r["last"]) & (
+        r["first"] <= k["last"])), kept).otherwise(F.concat(kept, F.array(r))))
+    return ranked.select("doc_id", F.array_distinct("ranked.license").alias("licenses"), kept.alias("kept")).select(
+        "doc_id", "kept", F.explode("licenses").alias("license")).select("doc_id", "license", (-F.array_min(F.transform(F.filter(
+            "kept", lambda k: k["license"] == F.col("license")), lambda k: k["order"]))).alias("similarity"))
+
+
 def license_matches(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD,
                     text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``(doc_id, license, similarity)`` for every licence found in a document."""
@@ -163,11 +195,13 @@ def license_matches(documents: DataFrame, templates: list[tuple[str, str]] = TEM
         "size", F.coalesce(F.size("bigrams"), F.lit(0)).cast("long"))
     common = F.size(F.array_intersect("bigrams", "template"))
     whole = sized.join(F.broadcast(fitting), "size").withColumn("similarity", 2 * common / (F.col("size") + F.col("m"))).where(
-        F.col("similarity") >= threshold).select("doc_id", "license", F.col("similarity").alias("whole"), F.lit(None).cast("double").alias("run"))
-    inside = runs(hopeful, templates, threshold, text, doc_id).select(
-        "doc_id", "license", F.lit(None).cast("double").alias("whole"), F.col("run.similarity").alias("run"))
+        F.col("similarity") >= threshold).select("doc_id", "license", F.col("similarity").alias("whole"),
+                                                 F.lit(None).cast("double").alias("run"), F.lit(False).alias("has_runs"))
+    inside = best_runs(runs(hopeful, templates, threshold, text, doc_id)).select(
+        "doc_id", "license", F.lit(None).cast("double").alias("whole"), F.col("similarity").alias("run"), F.lit(True).alias("has_runs"))
     return whole.unionByName(inside).groupBy("doc_id", "license").agg(
-        F.coalesce(F.max("whole"), F.max("run")).alias("similarity"))
+        F.max("whole").alias("whole"), F.max("run").alias("run"), F.max("has_runs").alias("has_runs")).where(
+        F.col("run").isNotNull() | ~F.col("has_runs")).select("doc_id", "license", F.coalesce("whole", "run").alias("similarity"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

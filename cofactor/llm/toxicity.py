@@ -92,12 +92,19 @@ class FactorizationMachine:
 
 
 def chosen_terms(terms: np.ndarray, label: np.ndarray, toxic: int, clean: int) -> np.ndarray:
-    """Buckets in at least ``LEAST_DOCUMENTS`` documents whose log-odds differ by ``LEAST_Z`` standard errors."""
+    """Buckets in at least ``LEAST_DOCUMENTS`` documents whose share differs between the labels, by a likelihood-ratio
+    test at ``LEAST_Z`` standard errors. It also holds for terms that one label never has: of as many toxic as
+    clean documents, nine with such a term suffice, and fewer where toxic ones are rarer."""
     a = np.bincount(terms[label == 1], minlength=BUCKETS)
     b = np.bincount(terms[label == 0], minlength=BUCKETS)
-    odds = np.log((a + 0.5) / (toxic - a + 0.5)) - np.log((b + 0.5) / (clean - b + 0.5))
-    error = np.sqrt(1 / (a + 0.5) + 1 / (toxic - a + 0.5) + 1 / (b + 0.5) + 1 / (clean - b + 0.5))
-    return np.flatnonzero((a + b >= LEAST_DOCUMENTS) & (np.abs(odds) >= LEAST_Z * error))
+    known = np.flatnonzero(a + b >= LEAST_DOCUMENTS)
+    a, b = a[known], b[known]
+    share = (a + b) / (toxic + clean)
+    ratio = np.zeros(len(known))
+    for seen, expected in ((a, toxic * share), (b, clean * share), (toxic - a, toxic * (1 - share)), (clean - b, clean * (1 - share))):
+        some = seen > 0
+        ratio[some] += 2 * seen[some] * np.log(seen[some] / expected[some])
+    return known[ratio >= LEAST_Z ** 2]
 
 
 def fit(rows: np.ndarray, terms: np.ndarray, label: np.ndarray) -> FactorizationMachine:

@@ -14,7 +14,10 @@ similarity of their sets is at least ``percent`` in a hundred.
 4. The forests also join all classes that any possible link could connect, to families. Inside each family,
    all pairs between different components are compared, first by signature, then by their
    full sets, and only links that join two components are written. So copies cost a link each, not
-   one per pair, and no link between components is lost.
+   one per pair.
+
+A link at a similarity of exactly 0.8 is missed in about 8 cases in a hundred million: 5 for want of a shared
+bucket and 3 because the signatures differ too much. More similar ones are missed less often.
 
 Large buckets and families are cut into blocks, and each pair of blocks is a row of its own, so none
 is gathered whole.
@@ -47,7 +50,7 @@ HASHES = BANDS * ROWS
 BLOCK = 256
 # Signatures estimate a similarity of 0.8 with a standard error of 0.035; this many errors below
 # the threshold, a pair is given up. One byte per minimum is compared.
-ERRORS = 4.0
+ERRORS = 6.0
 
 
 def shingle_sets(documents: DataFrame, words: int, text: str, doc_id: str) -> DataFrame:

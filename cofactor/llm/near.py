@@ -3,25 +3,20 @@
 A document is the set of its word shingles. Two documents are linked when the Jaccard
 similarity of their sets is at least ``percent`` in a hundred.
 
-1. Documents with equal sets are one class; only its smallest id goes on.
+1. Documents with equal sets are one class.
 2. Each class gets ``HASHES`` universal hash minima. Every ``ROWS`` of them form a band, and
    classes that agree on a band share a bucket. With 32 bands of 4, a pair at a similarity
    of 0.8 meets in at least one bucket but for 5 cases in a hundred million.
-3. Inside a bucket, signatures are compared as arrays. Of the pairs whose signatures do not differ
-   too much, only a spanning forest is written, the most similar first. These are
-   confirmed on the full sets and joined to components by alternating large-star and
-   small-star steps.
-4. The forests also join all classes that any possible link could connect, to families. Inside each family,
-   all pairs between different components are compared, first by signature, then by their
-   full sets, and only links that join two components are written. So copies cost a link each, not
-   one per pair.
+3. In each bucket, signatures are compared. Those that do not differ too much for a link join their classes to families.
+4. In each family, the full sets are compared, and the links give the components, by alternating large-star and small-star
+   steps.
+
+Both comparisons write only links that join what others have not joined yet, and their work grows with the size of a
+group, not with its square, where most members are alike; see ``groups``.
 
 A link at a similarity of exactly 0.8 is missed in about 8 cases in a hundred million: 5 for want of a shared
 bucket and 3 because the signatures differ too much. More similar ones are missed less often.
 
-Large buckets and families are cut into blocks, and each pair of blocks is a row of its own, so none
-is gathered whole.
-
 Defined cases: a text without words, or null, has an empty set and is linked with nothing,
 not even with another one. A text with fewer words than a shingle is one shingle. Rows that
 repeat a ``doc_id`` are each placed by their own text. Rows without a ``doc_id`` do not name
@@ -32,6 +27,7 @@ from __future__ import annotations
 
 import os
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +35,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofactor.llm.shingles import MinHasher, ShingleHasher
+from cofactor.llm.groups import group_links
+from cofactor.llm.shingles import MinHasher, ShingleHasher, set_key
 from cofactor.session import new_run_dir, write_table
 from cofactor.sources.tables import DOCUMENTS, read_table
 
@@ -47,7 +44,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
-BLOCK = 256
 # Signatures estimate a similarity of 0.8 with a standard error of 0.035; this many errors below
 # the threshold, a pair is given up. One byte per minimum is compared.
 ERRORS = 6.0
@@ -62,14 +58,11 @@ def shingle_sets(documents: DataFrame, words: int, text: str, doc_id: str) -> Da
         for batch in batches:
             sizes, one, two, bands, signatures = [], [], [], [], []
             for found in shingles.sets(batch[2]):
-                sizes.append(len(found))
+                key = set_key(found)
+                sizes.append(len(found)), one.append(key[0]), two.append(key[1])
                 if not len(found):
-                    one.append(0), two.append(0), bands.append(None), signatures.append(None)
+                    bands.append(None), signatures.append(None)
                     continue
-                # Sums of two independent functions of the elements do not depend on order.
-                one.append(int(found.sum(dtype=np.uint64).view(np.int64)))
-                two.append(int(((found ^ (found >> np.uint64(29))) * mixer[0, 0]).sum(dtype=np.uint64).view(np.int64))
-                           ^ int((found >> np.uint64(17)).sum(dtype=np.uint64).view(np.int64)))
                 low = minima.signature(found)
                 signatures.append(low.astype(np.uint8).tobytes())
                 rows = low.reshape(BANDS, ROWS).astype(np.uint64)
@@ -84,106 +77,80 @@ def shingle_sets(documents: DataFrame, words: int, text: str, doc_id: str) -> Da
     return documents.select(F.col(doc_id).cast("long"), F.xxhash64(text), text).mapInArrow(run, schema)
 
 
+def set_classes(sets: DataFrame, *data: str) -> DataFrame:
+    """One row for each distinct set that is not empty, named ``node`` after the version of one of its texts, with the smallest
+    ``doc_id`` that has it and with ``data``."""
+    return sets.where("n_shingles > 0").groupBy("set1", "set2", "n_shingles").agg(
+        F.min("doc_id").alias("least_id"), F.min(F.struct(F.col("version").alias("node"), *data)).alias("c")).select(
+            "set1", "set2", "n_shingles", "least_id", "c.*")
+
+
 def buckets(classes: DataFrame, work: str) -> DataFrame:
-    """``(band, key, doc_id, size)`` for every bucket of two or more classes."""
-    placed = classes.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    """``(band, key, node)`` for every bucket of two or more classes."""
+    placed = classes.select("node", F.posexplode("bands").alias("band", "key"))
     shared = placed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     # Written out, so both sides of the join are shuffled for it and a large bucket can be split.
-    return placed.join(write_table(shared, os.path.join(work, "shared")), ["band", "key"])
+    return placed.join(write_table(shared.select("band", "key"), os.path.join(work, "shared")), ["band", "key"])
 
 
-class Forest:
-    """Joins groups, and tells whether two are joined already."""
+def least_share(percent: int) -> float:
+    """The share of equal minima below which no link is expected."""
+    p = percent / 100
+    return p - ERRORS * (p * (1 - p) / HASHES) ** 0.5
 
-    def __init__(self):
-        self.parent: dict[int, int] = {}
 
-    def root(self, x: int) -> int:
-        while (up := self.parent.get(x, x)) != x:
-            self.parent[x] = x = self.parent.get(up, up)
-        return x
+class SignatureIndex:
+    """Searches members for signatures that are similar enough, the most similar first."""
 
-    def join(self, x: int, y: int) -> None:
-        self.parent[self.root(x)] = self.root(y)
+    def __init__(self, data: list[bytes], places: np.ndarray, percent: int):
+        self.signatures = np.frombuffer(b"".join(d[:HASHES] for d in data), np.uint8).reshape(-1, HASHES)
+        self.places, self.searched = places, self.signatures[places]
+        self.floor = least_share(percent) * HASHES
 
+    def __call__(self, x: int) -> Iterator[int]:
+        same = np.count_nonzero(self.searched == self.signatures[x], axis=1)
+        good = np.flatnonzero(same >= self.floor)
+        return (y for y in self.places[good[np.argsort(-same[good], kind="stable")]].tolist() if y != x)
 
-def _similar_pairs(groups: np.ndarray, sides: np.ndarray, signatures: np.ndarray, floor: float):
-    """Places ``(x, y)`` of members of different groups with similar signatures, the most similar first.
-    Side 0 meets side 1; a block paired with itself has side 2 only."""
-    x, y, same = [], [], []
-    for n in range(len(groups) - 1):
-        rest = np.flatnonzero((groups[n + 1:] != groups[n]) & ((sides[n + 1:] != sides[n]) | (sides[n] == 2))) + n + 1
-        share = (signatures[rest] == signatures[n]).mean(1)
-        good = share >= floor
-        x.append(np.full(good.sum(), n))
-        y.append(rest[good])
-        same.append(share[good])
-    order = np.argsort(-np.concatenate(same), kind="stable")
-    return zip(np.concatenate(x)[order].tolist(), np.concatenate(y)[order].tolist())
 
+class SetIndex(SignatureIndex):
+    """Confirms what the signatures find on the full sets, which follow them in the data."""
 
-def _linked(words: int, percent: int, floor: float, exact: bool):
-    """For each row of members, pairs that join two groups; with ``exact``, only real links."""
-    def run(batches):
-        shingles = ShingleHasher(words)
-        for batch in batches:
-            a, b = [], []
-            for members in batch[0]:
-                ids, groups, sides, signatures, *texts = members.values.flatten()
-                ids, groups = ids.to_pylist(), groups.to_numpy()
-                signatures = np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(len(ids), HASHES)
-                sets = list(shingles.sets(texts[0])) if exact else []
-                forest = Forest()
-                for x, y in _similar_pairs(groups, sides.to_numpy(), signatures, floor):
-                    g, h = int(groups[x]), int(groups[y])
-                    if forest.root(g) != forest.root(h) and (not exact or is_link(sets[x], sets[y], percent)):
-                        forest.join(g, h)
-                        a.append(min(ids[x], ids[y]))
-                        b.append(max(ids[x], ids[y]))
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-    return run
+    def __init__(self, data: list[bytes], places: np.ndarray, percent: int):
+        super().__init__(data, places, percent)
+        self.sets = [np.frombuffer(d, np.uint64, offset=HASHES) for d in data]
+        self.percent = percent
+
+    def __call__(self, x: int) -> Iterator[int]:
+        return (y for y in super().__call__(x) if is_link(self.sets[x], self.sets[y], self.percent))
 
 
 def is_link(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
     both = len(np.intersect1d(x, y, assume_unique=True))
     return 100 * both >= percent * (len(x) + len(y) - both)
 
 
-def linked(members: DataFrame, key: list[str], words: int, percent: int, exact: bool = False) -> DataFrame:
-    """Distinct pairs ``(a, b)`` that join groups of members with the same ``key``. ``members`` also holds ``size``, the
-    number of members with that key, ``doc_id``, ``component``, ``signature`` and, for ``exact``, ``text``."""
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.hash("doc_id"), blocks)
-    # Each member goes to every pair of blocks that its own block is part of.
-    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda o: F.struct(
-        F.least(own, o).alias("low"), F.greatest(own, o).alias("high"),
-        F.when(own == o, 2).when(own < o, 0).otherwise(1).alias("side")))
-    data = ["signature", "text"] if exact else ["signature"]
-    gathered = members.select(*key, "doc_id", "component", *data, F.explode(pairs).alias("p")).groupBy(
-        *key, "p.low", "p.high").agg(
-            F.collect_list(F.struct("doc_id", "component", "p.side", *data)).alias("members"),
-            F.min("component").alias("first"), F.max("component").alias("last")).where("first < last").select("members")
-    p = percent / 100
-    floor = p - ERRORS * (p * (1 - p) / HASHES) ** 0.5
-    return gathered.mapInArrow(_linked(words, percent, floor, exact), "a long, b long").distinct()
-
-
-def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough. ``texts`` holds ``(doc_id, text)`` of the classes."""
+def signed_sets(texts: DataFrame, words: int) -> DataFrame:
+    """``(node, data)``: the signature and the hashes of each text's whole set."""
     def run(batches):
-        shingles = ShingleHasher(words)
+        shingles, minima = ShingleHasher(words), MinHasher(HASHES)
         for batch in batches:
-            keep = [is_link(x, y, percent) for x, y in zip(shingles.sets(batch[2]), shingles.sets(batch[3]))]
-            yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in (batch[0], batch[1])], names=["a", "b"])
+            data = [minima.signature(s).astype(np.uint8).tobytes() + s.tobytes() for s in shingles.sets(batch[1])]
+            yield pa.RecordBatch.from_arrays([batch[0], pa.array(data, pa.binary())], names=["node", "data"])
+    return texts.mapInArrow(run, "node long, data binary")
+
 
-    # The pairs are the narrow side of both joins, so texts are hashed to them, not sorted.
-    first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).join(pairs.hint("shuffle_hash"), "a")
-    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return first.join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+def texts_of(documents: DataFrame, nodes: DataFrame, text: str) -> DataFrame:
+    """``(node, text)``: one row for each of ``nodes``."""
+    # The nodes are the narrow side, so texts are hashed to them, not sorted. Rows of equal texts leave one.
+    versions = documents.select(F.xxhash64(text).alias("node"), F.col(text).alias("text"))
+    return versions.join(nodes.hint("shuffle_hash"), "node", "left_semi")
 
 
 def components(links: DataFrame, work: str) -> DataFrame:
-    """``(doc_id, component)`` for every linked id; ``component`` is the smallest id it is linked to, over any
+    """``(node, component)`` for every linked id; ``component`` is the smallest id it is linked to, over any
     number of links. Each step is written out, so a lost executor costs one step at most."""
     pairs = write_table(links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).where(
         "u < v").distinct(), os.path.join(work, "step=0"))
@@ -203,48 +170,37 @@ def components(links: DataFrame, work: str) -> DataFrame:
         if state == before:
             break
         before = state
-    return pairs.select(F.col("v").alias("doc_id"), F.col("u").alias("component")).unionByName(
-        pairs.select(F.col("u").alias("doc_id"), F.col("u").alias("component")).distinct())
+    return pairs.select(F.col("v").alias("node"), F.col("u").alias("component")).unionByName(
+        pairs.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct())
+
+
+def placed_rows(sets: DataFrame, classes: DataFrame, links: DataFrame, work: str) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for every row of ``sets``; classes are joined by ``links``."""
+    every = classes.select("set1", "set2", "n_shingles", "node", "least_id").join(
+        components(links, os.path.join(work, "components")), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # Copies never enter the component steps: each row finds its class by its set, and that its component.
+    names = every.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    named = write_table(every.join(names, "component").select("set1", "set2", "n_shingles", "component_id"), os.path.join(work, "named"))
+    return sets.join(named, ["set1", "set2", "n_shingles"], "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id",
                     work_dir: str | None = None) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row: the size of its set, the smallest id that it is
     linked to, itself included, and whether that is its own."""
-    spark = documents.sparkSession
-    work = work_dir or new_run_dir(spark, "near-copies")
+    work = work_dir or new_run_dir(documents.sparkSession, "near-copies")
     sets = write_table(shingle_sets(documents, words, text, doc_id), os.path.join(work, "sets"))
-    filled = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    # A class is named by its smallest id.
-    classes = write_table(filled.groupBy("set1", "set2", "n_shingles").agg(F.min(F.struct(
-        "doc_id", "version", "bands", "signature")).alias("c")).select("set1", "set2", "n_shingles", "c.*"), os.path.join(work, "classes"))
-    members = write_table(buckets(classes, work), os.path.join(work, "buckets"))
-    texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
-    signed = classes.select("doc_id", "signature")
-    alone = signed.withColumn("component", F.col("doc_id"))
-    pairs = write_table(linked(members.join(alone, "doc_id"), ["band", "key"], words, percent), os.path.join(work, "pairs"))
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = classes.select("doc_id", "version").join(named, "doc_id", "left_semi")
-    chosen = write_table(texts.join(wanted.hint("shuffle_hash"), ["doc_id", "version"], "left_semi").select(
-        "doc_id", "text"), os.path.join(work, "texts"))
-    links = write_table(confirmed(pairs, chosen, words, percent), os.path.join(work, "links"))
-
-    families = components(pairs, os.path.join(work, "families")).withColumnRenamed("component", "family")
-    joined = families.join(components(links, os.path.join(work, "linked")), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    open_families = write_table(joined.groupBy("family").agg(
-        F.count(F.lit(1)).alias("size"), F.min("component").alias("first"), F.max("component").alias("last")).where(
-            "size > 2 AND first < last").select("family", "size"), os.path.join(work, "open-families"))
-    relatives = joined.join(open_families, "family").join(signed, "doc_id").join(chosen, "doc_id")
-    more = write_table(linked(relatives, ["family"], words, percent, exact=True), os.path.join(work, "more-links"))
-    links = links.unionByName(more)
-    # Copies never enter the component steps: each row finds its class by its set, and that its component.
-    every = components(links, os.path.join(work, "components"))
-    placed = classes.join(every, "doc_id", "left").select(
-        "set1", "set2", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-    return sets.join(placed, ["set1", "set2", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
-        F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept"))
+    classes = write_table(set_classes(sets, "bands", "signature"), os.path.join(work, "classes"))
+    members = buckets(classes, work).join(classes.select("node", F.col("signature").alias("data")), "node")
+    similar = group_links(members, ["band", "key"], lambda data, places: SignatureIndex(data, places, percent), components,
+                          os.path.join(work, "similar"))
+    families = write_table(components(similar, os.path.join(work, "families")).withColumnRenamed("component", "family"),
+                           os.path.join(work, "grouped"))
+    data = write_table(signed_sets(texts_of(documents, families, text), words).dropDuplicates(["node"]), os.path.join(work, "whole-sets"))
+    links = group_links(families.join(data, "node"), ["family"], lambda data, places: SetIndex(data, places, percent), components,
+                        os.path.join(work, "links"))
+    return placed_rows(sets, classes, links, work).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def one_of_each(documents: DataFrame, words: int = 5, percent: int = 80, text: str = "text",

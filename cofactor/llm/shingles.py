@@ -42,6 +42,15 @@ class ShingleHasher:
                     yield np.zeros(0, np.uint64)
 
 
+_KEY = np.random.default_rng(SEED + 4).integers(1, 1 << 63, 2, dtype=np.uint64) | np.uint64(1)
+
+
+def set_key(shingles: np.ndarray) -> tuple[int, int]:
+    """Two hashes of a whole set: sums over its elements, which do not depend on their order."""
+    one, two = (mix(shingles * factor).sum(dtype=np.uint64) for factor in _KEY)
+    return int(one.view(np.int64)), int(two.view(np.int64))
+
+
 class MinHasher:
     """``n_hashes`` minima of universal hashes ``a * x + b`` over a shingle set."""
 

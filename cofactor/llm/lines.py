@@ -96,8 +96,10 @@ def dedup_lines(documents: DataFrame, text: str = "text", doc_id: str = "doc_id"
 
 def without_repeated_lines(documents: DataFrame, text: str = "text", doc_id: str = "doc_id",
                            spared: str | None = None) -> DataFrame:
-    """The same rows and columns, each text without the lines it loses; none of them match ``spared``."""
-    done = dedup_lines(documents, text, doc_id, spared=spared)
+    """The same rows and columns, each text without the lines it loses; none of them match ``spared``. Documents of which only
+    blanks are left were copies, and go."""
+    done = dedup_lines(documents, text, doc_id, spared=spared).where(
+        (F.col("n_dropped") == 0) | (F.trim("kept", F.lit(BLANKS)) != ""))
     left = F.when(F.col("n_dropped") > 0, F.col("kept")).otherwise(F.col(f"row.`{text}`"))
     return done.select(F.col("row").withField(f"`{text}`", left).alias("row")).select("row.*")
 

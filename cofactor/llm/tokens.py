@@ -5,7 +5,9 @@ executors need no copy of it. Each Python worker builds one encoder and keeps it
 
 A very long text is encoded in stretches. No match of the split pattern has white
 space after another character, so a cut between the two changes no token;
-stretches are cut at the first such place after ``STRETCH`` characters. Tokens are
+stretches are cut at the first such place after ``STRETCH`` characters. The pattern
+recurses over white space, so a run of ``RUN`` such characters or more is taken out before: all of it is one match,
+but for the last character if other text follows. Tokens are
 decoded to raw bytes, since one token may hold only part of a character.
 
 Defined cases: a null text counts as empty and has no tokens. Strings of special
@@ -33,6 +35,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 STRETCH = 100_000
 CUT = re.compile(r"(?<=[^\s])(?=[ \n])")
+RUN = 10_000
+# Unicode's white space, which the split pattern's \s stands for.
+WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 def stretches(text: str, size: int = STRETCH) -> Iterator[str]:
@@ -61,9 +66,15 @@ class ByteCodec:
 
     def encode(self, text: str | None) -> list[int]:
         ids: list[int] = []
-        for part in stretches(text or ""):
-            ids += self.encoding.encode_ordinary(part)
-        return ids
+        start, text = 0, text or ""
+        for run in re.finditer(f"{WHITE_SPACE}{{{RUN},}}", text):
+            ids += self._split(text[start:run.start()])
+            start = run.end() - (run.end() < len(text))
+            ids += self.encoding._encode_single_piece(text[run.start():start])
+        return ids + self._split(text[start:])
+
+    def _split(self, text: str) -> list[int]:
+        return [i for part in stretches(text) for i in self.encoding.encode_ordinary(part)]
 
     def decode(self, ids: list[int]) -> bytes:
         return self.encoding.decode_bytes(ids)

@@ -8,8 +8,8 @@ group, for one. A sum over factors gives all pairs at the cost of single terms.
 
 It is fitted where the job is planned, on a bounded random sample of labelled rows
 (``PER_LABEL`` of each label). Only terms whose share differs clearly between the
-labels are used, which keeps the model small enough to travel with the tasks, and
-long clean texts from adding up noise.
+labels are used, or that do so in pairs, which keeps the model small enough
+to travel with the tasks, and long clean texts from adding up noise.
 
 Defined cases: a null or empty text has no terms and gets the score of
 a text without any term of the model. Repeated rows get equal scores. If all labelled
@@ -40,6 +40,10 @@ PER_LABEL = 5000
 FACTORS = 4
 LEAST_DOCUMENTS = 3
 LEAST_Z = 3.5
+# Pairs are tested among the most frequent terms. There are millions, and copies of documents are not independent, so far
+# more standard errors are asked for.
+PAIRED_TERMS = 2048
+PAIR_Z = 8.0
 EPOCHS = 40
 RATE = 0.1
 DECAY = 1e-3
@@ -91,20 +95,44 @@ class FactorizationMachine:
         return self.bias + np.bincount(rows, self.weights[terms], n) + ((sums ** 2).sum(1) - squares) / 2, sums
 
 
+def ratio_test(a: np.ndarray, b: np.ndarray, toxic: np.ndarray | int, clean: np.ndarray | int) -> np.ndarray:
+    """Likelihood ratios for a term in ``a`` of ``toxic`` and ``b`` of ``clean`` documents having one share in both. They also hold for
+    terms that one label never has."""
+    share = (a + b) / np.maximum(toxic + clean, 1)
+    ratio = np.zeros(share.shape)
+    for seen, expected in ((a, toxic * share), (b, clean * share), (toxic - a, toxic * (1 - share)), (clean - b, clean * (1 - share))):
+        ratio += 2 * seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+    return ratio
+
+
 def chosen_terms(terms: np.ndarray, label: np.ndarray, toxic: int, clean: int) -> np.ndarray:
-    """Buckets in at least ``LEAST_DOCUMENTS`` documents whose share differs between the labels, by a likelihood-ratio
-    test at ``LEAST_Z`` standard errors. It also holds for terms that one label never has: of as many toxic as
-    clean documents, nine with such a term suffice, and fewer where toxic ones are rarer."""
+    """Buckets in at least ``LEAST_DOCUMENTS`` documents whose share differs between the labels by ``LEAST_Z`` standard errors. Of as
+    many toxic as clean documents, nine with a term suffice, and fewer where toxic ones are rarer."""
     a = np.bincount(terms[label == 1], minlength=BUCKETS)
     b = np.bincount(terms[label == 0], minlength=BUCKETS)
     known = np.flatnonzero(a + b >= LEAST_DOCUMENTS)
-    a, b = a[known], b[known]
-    share = (a + b) / (toxic + clean)
-    ratio = np.zeros(len(known))
-    for seen, expected in ((a, toxic * share), (b, clean * share), (toxic - a, toxic * (1 - share)), (clean - b, clean * (1 - share))):
-        some = seen > 0
-        ratio[some] += 2 * seen[some] * np.log(seen[some] / expected[some])
-    return known[ratio >= LEAST_Z ** 2]
+    return known[ratio_test(a[known], b[known], toxic, clean) >= LEAST_Z ** 2]
+
+
+def paired_terms(rows: np.ndarray, terms: np.ndarray, label: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Buckets of frequent terms that tell the labels apart only where another one occurs, and of those others. Terms ``chosen`` by
+    themselves take no part: nearly everything differs between documents with and without an insult."""
+    counts = np.bincount(terms, minlength=BUCKETS)
+    counts[chosen] = 0
+    frequent = np.argsort(-counts, kind="stable")[:PAIRED_TERMS]
+    frequent = frequent[counts[frequent] >= LEAST_DOCUMENTS]
+    place = np.full(BUCKETS, -1)
+    place[frequent] = np.arange(len(frequent))
+    rows, terms = rows[place[terms] >= 0], place[terms[place[terms] >= 0]]
+    both = []
+    for value in (1, 0):
+        held = np.zeros((len(label), len(frequent)), np.float32)
+        held[rows, terms] = 1
+        held = held[label == value]
+        both.append((held.T @ held).astype(np.float64))
+    a, b = both
+    telling = ratio_test(a, b, np.diag(a)[:, None], np.diag(b)[:, None]) >= PAIR_Z ** 2
+    return frequent[telling.any(0) | telling.any(1)]
 
 
 def fit(rows: np.ndarray, terms: np.ndarray, label: np.ndarray) -> FactorizationMachine:
@@ -113,7 +141,8 @@ def fit(rows: np.ndarray, terms: np.ndarray, label: np.ndarray) -> Factorization
     if toxic in (0, n):
         only = 20.0 if toxic else -20.0
         return FactorizationMachine(only, np.zeros(0, int), np.zeros(0), np.zeros((0, FACTORS)))
-    buckets = chosen_terms(terms, label[rows], toxic, n - toxic)
+    chosen = chosen_terms(terms, label[rows], toxic, n - toxic)
+    buckets = np.union1d(chosen, paired_terms(rows, terms, label, chosen))
     place = np.full(BUCKETS, -1)
     place[buckets] = np.arange(len(buckets))
     rows, terms = rows[place[terms] >= 0], place[terms[place[terms] >= 0]]

@@ -31,8 +31,8 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without lines that a document with a smaller id has too. The first and last lines of private keys stay:
-    by them the keys are found and redacted."""
+    """Documents without lines that a document with a smaller id has too; copies of which nothing is left go. The first and last
+    lines of private keys stay: by them the keys are found and redacted."""
     return _measured(lines.without_repeated_lines(docs, spared=f"{secrets.KEY_BEGIN}|{secrets.KEY_END}"))
 
 

@@ -32,8 +32,9 @@ PIVOTS = 32
 BLOCK_BYTES = 8 << 20
 BLOCK_MEMBERS = 4096
 
-# Takes the data of some members; gives, for the place of one of them and the places to search, those linked with it.
-Search = Callable[[int], Iterator[int]]
+# An index takes the data of all members of a block and the places to be searched. A search takes the place of one member and a
+# test for those it is joined with already; it gives the places of others that it is linked with.
+Search = Callable[[int, Callable[[int], bool]], Iterator[int]]
 Index = Callable[[list[bytes], np.ndarray], Search]
 
 
@@ -60,7 +61,7 @@ def joining_links(parts: list[int], asks: list[bool], data: list[bytes], index:
 
     def joined(places, search: Search) -> Iterator[tuple[int, int]]:
         for x in places:
-            for y in search(x):
+            for y in search(x, lambda y: forest.root(parts[x]) == forest.root(parts[y])):
                 if forest.join(parts[x], parts[y]):
                     yield x, y
 
@@ -92,10 +93,12 @@ def _blocks(members: DataFrame, key: list[str], index: Index) -> DataFrame:
     return gathered.mapInArrow(run, "a long, b long").distinct()
 
 
-def group_links(members: DataFrame, key: list[str], index: Index, components: Callable[[DataFrame, str], DataFrame], work: str) -> DataFrame:
-    """Links ``(a, b)`` that join all members ``(key, node, data)`` of a group that any links connect."""
+def group_links(members: DataFrame, key: list[str], index: Index, components: Callable[[DataFrame, str], DataFrame], work: str,
+                block: int | None = None) -> DataFrame:
+    """Links ``(a, b)`` that join all members ``(key, node, data)`` of a group that any links connect. ``block`` is the number of
+    members in a block."""
     sizes = members.groupBy(*key).agg(F.count(F.lit(1)).alias("size"), F.sum(F.octet_length("data")).alias("bytes")).where("size > 1")
-    sized = write_table(sizes.select(*key, "size", F.greatest(F.ceil(F.col("size") / BLOCK_MEMBERS), F.ceil(
+    sized = write_table(sizes.select(*key, "size", F.greatest(F.ceil(F.col("size") / (block or BLOCK_MEMBERS)), F.ceil(
         F.col("bytes") / BLOCK_BYTES)).cast("int").alias("blocks")), os.path.join(work, "sizes"))
     placed = members.join(sized, key).withColumn("own", F.pmod(F.hash("node"), F.col("blocks")))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)

@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import os
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -107,10 +107,10 @@ class SignatureIndex:
         self.places, self.searched = places, self.signatures[places]
         self.floor = least_share(percent) * HASHES
 
-    def __call__(self, x: int) -> Iterator[int]:
+    def __call__(self, x: int, joined: Callable[[int], bool]) -> Iterator[int]:
         same = np.count_nonzero(self.searched == self.signatures[x], axis=1)
         good = np.flatnonzero(same >= self.floor)
-        return (y for y in self.places[good[np.argsort(-same[good], kind="stable")]].tolist() if y != x)
+        return (y for y in self.places[good[np.argsort(-same[good], kind="stable")]].tolist() if y != x and not joined(y))
 
 
 class SetIndex(SignatureIndex):
@@ -121,8 +121,8 @@ class SetIndex(SignatureIndex):
         self.sets = [np.frombuffer(d, np.uint64, offset=HASHES) for d in data]
         self.percent = percent
 
-    def __call__(self, x: int) -> Iterator[int]:
-        return (y for y in super().__call__(x) if is_link(self.sets[x], self.sets[y], self.percent))
+    def __call__(self, x: int, joined: Callable[[int], bool]) -> Iterator[int]:
+        return (y for y in super().__call__(x, joined) if is_link(self.sets[x], self.sets[y], self.percent))
 
 
 def is_link(x: np.ndarray, y: np.ndarray, percent: int) -> bool:

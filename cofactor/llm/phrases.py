@@ -43,7 +43,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LIMIT = 2000
 MIN_COUNT = 10
 CUTS = b".,;:!?\n\x0b\x0c\r"
-PIECE_BYTES = 4 << 20
 # The frontier's bitmap: 2 ** 26 bits are 8 MB, whatever the corpus.
 BITS = 1 << 26
 MAP_BITS = 8 * 4096  # of one row of bitmap_construct_agg
@@ -91,7 +90,7 @@ def count_phrases(texts: DataFrame, size: int, frontier: Broadcast | None = None
         for batch in batches:
             langs = batch[0].dictionary_encode()
             codes = langs.indices.to_numpy()
-            for start, stop, raw, offsets in pieces(batch[1], PIECE_BYTES):
+            for start, stop, raw, offsets in pieces(batch[1]):
                 words = hasher.find(raw, offsets)
                 hashes = hasher.hashes(words, words.starts, words.ends)
                 text = np.repeat(np.arange(stop - start), np.diff(words.first))

@@ -52,7 +52,8 @@ def copies_near_the_threshold():
 @pytest.mark.parametrize("members, pivots", [(4096, 32), (16, 1)])
 @pytest.mark.parametrize("run", [near.near_duplicates, overlaps.overlapping_documents])
 def test_joins_lose_no_link(spark, monkeypatch, run, members, pivots):
-    monkeypatch.setattr(groups, "BLOCK_MEMBERS", members)  # small blocks need the second step
+    for module in groups, overlaps:
+        monkeypatch.setattr(module, "BLOCK_MEMBERS", members, raising=False)  # small blocks need the second step
     monkeypatch.setattr(groups, "PIVOTS", pivots)
     rows = copies_near_the_threshold()
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, node int, component string")
@@ -75,12 +76,15 @@ def test_group_links_grow_with_the_group(spark, monkeypatch):
     assert links[800] < 6 * links[200]
 
 
-def test_merge_skips_to_what_occurs_often_enough():
+def test_merge_skips_to_what_weighs_enough():
     rng = random.Random(5)
-    for least in (1, 2, 4):
+    for least in (1, 2, 4, 9):
         lists = [sorted(rng.sample(range(40), rng.randint(1, 25))) for _ in range(7)]
-        often = {y: n for y, n in Counter(y for one in lists for y in one).items() if n >= least}
-        assert dict(overlaps._merged(lists, least)) == often
+        weights = [rng.randint(1, 3) for _ in lists]
+        total = Counter()
+        for one, weight in zip(lists, weights):
+            total.update({y: weight for y in one})
+        assert dict(overlaps._merged(lists, weights, least)) == {y: n for y, n in total.items() if n >= least}
 
 
 def brute_phrases(rows, limit, min_count):

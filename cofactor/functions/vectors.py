@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 D = 4  # vector size of the models this package trains by default
+UNROLLED = 16  # longer vectors are trained as whole arrays
 
 ColumnOrName = Column | str
 

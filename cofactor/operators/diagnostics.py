@@ -159,15 +159,15 @@ def similarity_eval(pairs: DataFrame, models: DataFrame, d: int = D) -> DataFram
     """Spearman rank correlation between averaged ratings and the cosine of
     ``w + wc`` of each pair, per snapshot: ``(run_id, iteration, pairs, spearman)``.
 
-    Ranks are average ranks for ties. The window groups are one snapshot's
+    Every snapshot has a row. A zero vector has no cosine, so its pairs do not count. Ranks are average ranks for ties. The window groups are one snapshot's
     rated pairs, which the ratings bound.
     """
     v = models.select("run_id", "iteration", "id", add("w", "wc", d).alias("v"))
     va = v.select("run_id", "iteration", F.col("id").alias("a"), F.col("v").alias("va"))
     vb = v.select("run_id", "iteration", F.col("id").alias("b"), F.col("v").alias("vb"))
     scored = pairs.join(va, "a").join(vb, ["run_id", "iteration", "b"])
-    cos = dot("va", "vb", d) / (norm("va", d) * norm("vb", d))
-    scored = scored.select("run_id", "iteration", "score", cos.alias("sim"))
+    size = norm("va", d) * norm("vb", d)
+    scored = scored.select("run_id", "iteration", "score", F.when(size > 0, dot("va", "vb", d) / size).alias("sim")).where("sim IS NOT NULL")
     key = ["run_id", "iteration"]
 
     def avg_rank(c):
@@ -177,5 +177,6 @@ def similarity_eval(pairs: DataFrame, models: DataFrame, d: int = D) -> DataFram
 
     ranked = scored.select(*key, avg_rank("score").alias("rs"), avg_rank("sim").alias("rv"))
     agg = ranked.groupBy(*key).agg(F.count(F.lit(1)).alias("pairs"), F.corr("rs", "rv").alias("rho"))
-    return agg.select(*key, "pairs", F.when(F.col("pairs") >= 2, F.col("rho")).alias("spearman"))
+    return models.select(*key).distinct().join(agg, key, "left").select(
+        *key, F.coalesce("pairs", F.lit(0)).alias("pairs"), F.when(F.col("pairs") >= 2, F.col("rho")).alias("spearman"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofactor.functions.random import SEED, hash_normal, hash_uniform
-from cofactor.functions.vectors import D, ones
+from cofactor.functions.vectors import UNROLLED, D, ones
 
 MODEL_COLUMNS = ["id", "w", "wc", "b", "bc", "acc_w", "acc_wc", "acc_b", "acc_bc"]
 
@@ -23,12 +23,19 @@ def id_range(spark: SparkSession, n_ids: int, id_base: int = 1) -> DataFrame:
     return spark.range(id_base, id_base + n_ids).select(F.col("id").cast("long").alias("id"))
 
 
+def _by_place(value, d: int):
+    """``[value(0), ..., value(d - 1)]``; for long vectors, without an expression for each."""
+    if d > UNROLLED:
+        return F.transform(F.sequence(F.lit(0), F.lit(d - 1)), value)
+    return F.array(*[value(F.lit(k)) for k in range(d)])
+
+
 def _uniform_vector(tag: str, d: int, seed: int):
-    return F.array(*[hash_uniform(tag, F.col("id"), F.lit(k), seed) for k in range(d)])
+    return _by_place(lambda k: hash_uniform(tag, F.col("id"), k, seed), d)
 
 
 def _normal_vector(tag1: str, tag2: str, d: int, seed: int):
-    return F.array(*[hash_normal(tag1, tag2, F.col("id"), F.lit(k), seed) for k in range(d)])
+    return _by_place(lambda k: hash_normal(tag1, tag2, F.col("id"), k, seed), d)
 
 
 def init_uniform(ids: DataFrame, d: int = D, seed: int = SEED) -> DataFrame:

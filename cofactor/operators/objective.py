@@ -44,12 +44,17 @@ def score_expr(d: int = D):
 
 
 def prepare_entries(entries: DataFrame, x_max: float = X_MAX, alpha: float = ALPHA) -> DataFrame:
-    """Entries with the loop-invariant terms ``ln x`` and ``f`` computed once.
+    """Entries with the terms ``ln x`` and ``f``, which do not depend on the model. Entries that are ``held`` out keep that mark."""
+    return entries.select("i", "j", "x", F.log("x").alias("lnx"), count_weight("x", x_max, alpha).alias("f"), *_held(entries))
 
-    Training scores the same entries every iteration; ``log`` and ``pow`` are
-    the most expensive expressions per row, so they are hoisted out of the loop.
-    """
-    return entries.select("i", "j", "x", F.log("x").alias("lnx"), count_weight("x", x_max, alpha).alias("f"))
+
+def _held(entries: DataFrame) -> list[str]:
+    return [c for c in entries.columns if c == "held"]
+
+
+def with_terms(entries: DataFrame, x_max: float = X_MAX, alpha: float = ALPHA) -> DataFrame:
+    """The same entries if they carry ``lnx`` and ``f`` already."""
+    return entries if {"lnx", "f"} <= set(entries.columns) else prepare_entries(entries, x_max, alpha)
 
 
 def forward(entries: DataFrame, model: DataFrame, n_ids: int, d: int = D,
@@ -58,9 +63,8 @@ def forward(entries: DataFrame, model: DataFrame, n_ids: int, d: int = D,
 
     ``entries`` may already carry ``lnx`` and ``f`` (see :func:`prepare_entries`).
     """
-    if "lnx" not in entries.columns or "f" not in entries.columns:
-        entries = prepare_entries(entries, x_max, alpha)
-    scored = attach_model(entries.select("i", "j", "x", "lnx", "f"), model, n_ids, d)
+    entries = with_terms(entries, x_max, alpha)
+    scored = attach_model(entries.select("i", "j", "x", "lnx", "f", *_held(entries)), model, n_ids, d)
     return scored.withColumn("s", score_expr(d)).withColumn("r", F.col("s") - F.col("lnx")).withColumn(
         "g", F.col("f") * F.col("r")).withColumn("cost", F.lit(0.5) * F.col("g") * F.col("r"))
 

@@ -26,8 +26,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofactor.functions.vectors import D, elem
+from cofactor.functions.vectors import UNROLLED, D, elem
 from cofactor.functions.weights import ALPHA, ETA, X_MAX
+from cofactor.operators.long_vectors import long_step
 from cofactor.operators.model import MODEL_COLUMNS
 from cofactor.operators.objective import forward
 from cofactor.session import sized_broadcast
@@ -45,10 +46,12 @@ def gradient_sums(scored: DataFrame, d: int = D, squares: bool = True) -> DataFr
     without ``eta``) for each parameter, and the cost of the id's entries as row word.
 
     Columns ``id, gw0.., gb, gwc0.., gbc``, the same prefixed with ``s`` for
-    the sums of squares, and ``cost``.
+    the sums of squares, and ``cost``. Entries that are ``held`` out add to
+    ``held_cost`` only.
     """
     zero = F.lit(0.0)
-    g = F.col("g")
+    held = F.col("held") if "held" in scored.columns else F.lit(False)
+    g = F.when(held, zero).otherwise(F.col("g")) if "held" in scored.columns else F.col("g")
     word_terms = [g * elem("wc_j", k) for k in range(d)] + [g]
     ctx_terms = [g * elem("w_i", k) for k in range(d)] + [g]
     names = _gsum_columns(d)
@@ -61,12 +64,13 @@ def gradient_sums(scored: DataFrame, d: int = D, squares: bool = True) -> DataFr
         if squares:
             vals = vals + [v * v for v in vals]
         fields = [id_col.alias("id")] + [v.alias(c) for v, c in zip(vals, names)]
-        fields.append((F.col("cost") if is_word else zero).alias("cost"))
+        fields.append((F.when(held, zero).otherwise(F.col("cost")) if is_word else zero).alias("cost"))
+        fields.append((F.when(held, F.col("cost")).otherwise(zero) if is_word else zero).alias("held_cost"))
         return F.struct(*fields)
 
     both = F.array(side(F.col("i"), word_terms, True), side(F.col("j"), ctx_terms, False))
     return scored.select(F.inline(both)).groupBy("id").agg(
-        *[F.sum(c).alias(c) for c in names], F.sum("cost").alias("cost"))
+        *[F.sum(c).alias(c) for c in [*names, "cost", "held_cost"]])
 
 
 def _scalar(name: str):
@@ -106,7 +110,7 @@ def apply_update(model: DataFrame, sums: DataFrame, n_ids: int, rule: str = "bat
         cols[acc] = a_new
     out = [F.col("id")] + [cols[c].alias(c) for c in MODEL_COLUMNS[1:]]
     if keep_cost:
-        out.append(F.coalesce(F.col("cost"), F.lit(0.0)).alias("cost"))
+        out += [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("cost", "held_cost")]
     return m.select(*out)
 
 
@@ -114,6 +118,8 @@ def step(entries: DataFrame, model: DataFrame, n_ids: int, rule: str = "batch",
          x_max: float = X_MAX, alpha: float = ALPHA, d: int = D, keep_cost: bool = False) -> DataFrame:
     """One simultaneous update of every parameter and total of ``model``."""
     model = model.select(*MODEL_COLUMNS)
+    if d > UNROLLED and rule == "batch":
+        return long_step(entries, model, n_ids, d, eta, x_max, alpha, keep_cost)
     sums = gradient_sums(forward(entries, model, n_ids, d, x_max, alpha), d, squares=rule == "per_entry")
     return apply_update(model, sums, n_ids, rule, eta, d, keep_cost)
 

@@ -30,13 +30,18 @@ def _state_all_present():
 
 def row_is_sound(d: int = D):
     """A row a model can be built from: finite vectors of length ``d``, finite
-    biases, and optimizer state either all null or all present with finite arrays."""
+    biases, and optimizer state either all null or all present and sound."""
     vectors = all_finite("w", d) & all_finite("wc", d)
     biases = is_finite("b") & is_finite("bc")
-    state = _state_all_null() | (
-        _state_all_present() & all_finite("acc_w", d) & all_finite("acc_wc", d)
-    )
-    return vectors & biases & state
+    return vectors & biases & (_state_all_null() | state_is_sound(d))
+
+
+def state_is_sound(d: int = D):
+    """Totals that are all present, finite and at least 1, where they start; they never shrink."""
+    arrays = all_finite("acc_w", d) & all_finite("acc_wc", d)
+    return _state_all_present() & arrays & is_finite("acc_b") & is_finite("acc_bc") & F.when(
+        arrays, all_at_least("acc_w", 1.0, d) & all_at_least("acc_wc", 1.0, d)).otherwise(False) & (
+            F.col("acc_b") >= 1.0) & (F.col("acc_bc") >= 1.0)
 
 
 def _values():
@@ -160,12 +165,6 @@ def validate_snapshots(spark: SparkSession, snapshots: DataFrame, n_ids: int, d:
         "rn": F.row_number().over(order),
         "first_v": F.first("v").over(order),
     })
-    state_ok = (
-        _state_all_present() & all_finite("acc_w", d) & all_finite("acc_wc", d)
-        & is_finite("acc_b") & is_finite("acc_bc")
-        & all_at_least("acc_w", 1.0, d) & all_at_least("acc_wc", 1.0, d)
-        & (F.col("acc_b") >= 1.0) & (F.col("acc_bc") >= 1.0)
-    )
     problem = (
         F.when((F.col("rn") > 1) & F.col("v").eqNullSafe(F.col("first_v")), F.lit("duplicate"))
         .when(F.col("rn") > 1, F.lit("conflict"))
@@ -173,7 +172,7 @@ def validate_snapshots(spark: SparkSession, snapshots: DataFrame, n_ids: int, d:
         .when(~(all_finite("w", d) & all_finite("wc", d)), F.lit("bad_vector"))
         .when(~(is_finite("b") & is_finite("bc")), F.lit("bad_bias"))
         .when(_state_all_null(), F.lit("no_state"))
-        .when(~state_ok, F.lit("bad_state"))
+        .when(~state_is_sound(d), F.lit("bad_state"))
     )
     rows = ranked.select(*SNAPSHOT_KEY, "id", "saved_at", problem.alias("problem")).where(
         F.col("problem").isNotNull())

@@ -8,9 +8,12 @@ is saved after every iteration in its run folder, so a stopped job resumes.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cofactor.functions.random import hash_uniform
 from cofactor.functions.weights import ALPHA, ETA, X_MAX
 from cofactor.operators import objective as O
 from cofactor.operators import optimizer as P
@@ -19,8 +22,8 @@ from cofactor.plans.common import model_of, record_entries, vocab_size
 from cofactor.plans.ingest import build_entries
 from cofactor.plans.sql import (ENTRIES_CTE, MODEL_CTE, SCORED_CTE, VOCAB_IDS, training_ctes, uniform_model_sql,
                                 with_)
-from cofactor.plans.training import TrainResult, train
-from cofactor.session import new_run_dir
+from cofactor.plans.training import DivergedError, TrainResult, model_path, train
+from cofactor.session import new_run_dir, write_table
 
 
 def _records_training(spark: SparkSession, tables_dir: str, iterations: int = 3) -> TrainResult:
@@ -44,6 +47,49 @@ def records_final_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(result.run_dir, "final_model"))
 
 
+VECTOR_SIZES = ((50, 5), (100, 3))
+
+
+def vector_size_histories(spark: SparkSession, tables_dir: str, settings=VECTOR_SIZES, eta: float = ETA, x_max: float = X_MAX,
+                          alpha: float = ALPHA) -> DataFrame:
+    """``(vector_size, iteration, cost)`` of training on all record entries with each ``(vector size, iterations)`` of ``settings``.
+
+    Writes each setting's models and the history of all."""
+    run = new_run_dir(spark, "vector-sizes")
+    entries = build_entries(spark, tables_dir, run)
+    n_ids = vocab_size(spark, tables_dir)
+    histories = []
+    for d, iterations in settings:
+        result = train(entries, init_model(id_range(spark, n_ids), d=d), n_ids, os.path.join(run, f"vector_size={d}"), iterations,
+                       eta=eta, x_max=x_max, alpha=alpha, d=d)
+        histories.append(result.history.select(F.lit(d).alias("vector_size"), "iteration", "cost"))
+    return write_table(reduce(DataFrame.unionByName, histories), os.path.join(run, "history"))
+
+
+def held_out_costs(spark: SparkSession, tables_dir: str, iterations: int = 10, share: float = 0.1) -> DataFrame:
+    """``(iteration, train_cost, heldout_cost)``: mean costs after so many updates, from 0, of the entries learned from and of a ``share``
+    of word pairs that is held out in both directions. Both come from the scan that also makes the next update."""
+    run = new_run_dir(spark, "held-out")
+    n_ids = vocab_size(spark, tables_dir)
+    held = hash_uniform("holdout", F.least("i", "j"), F.greatest("i", "j")) < share
+    entries = write_table(build_entries(spark, tables_dir, run).withColumn("held", held), os.path.join(run, "marked-entries"))
+    last = train(entries, init_model(id_range(spark, n_ids)), n_ids, run, iterations).model
+    saved = spark.read.option("basePath", os.path.join(run, "model")).parquet(*(model_path(run, k) for k in range(1, iterations + 1)))
+    # Each saved model carries the costs before its update.
+    before = saved.groupBy((F.col("iteration") - 1).cast("int").alias("iteration")).agg(
+        F.sum("cost").alias("cost"), F.sum("held_cost").alias("held_cost"))
+    side = lambda value, held: F.coalesce(F.sum(F.when(F.col("held") == held, value)), F.lit(0.0))
+    after = O.forward(entries, last, n_ids).select(F.lit(iterations).alias("iteration"), "held", "cost").groupBy("iteration").agg(
+        side(F.col("cost"), False).alias("cost"), side(F.col("cost"), True).alias("held_cost"))
+    sizes = entries.agg(F.count_if(~F.col("held")).alias("n"), F.count_if("held").alias("n_held"))
+    costs = write_table(before.unionByName(after).crossJoin(F.broadcast(sizes)).select(
+        "iteration", F.when(F.col("n") > 0, F.col("cost") / F.col("n")).alias("train_cost"),
+        F.when(F.col("n_held") > 0, F.col("held_cost") / F.col("n_held")).alias("heldout_cost")), os.path.join(run, "history"))
+    if not costs.where("isnan(train_cost + heldout_cost) OR abs(train_cost + heldout_cost) = double('Infinity')").isEmpty():
+        raise DivergedError(f"a cost in {run} is not finite")
+    return costs
+
+
 # Views of one forward or backward pass of the current model M over the entries.
 
 def _inputs(spark, tables_dir):

@@ -55,7 +55,8 @@ snap_rows AS (
                 acc_b := acc_b, acc_bc := acc_bc) AS v,
     coalesce({finite4('w')} AND {finite4('wc')} AND isfinite(b) AND isfinite(bc)
       AND ((acc_w IS NULL AND acc_wc IS NULL AND acc_b IS NULL AND acc_bc IS NULL)
-        OR (acc_b IS NOT NULL AND acc_bc IS NOT NULL AND {finite4('acc_w')} AND {finite4('acc_wc')})), false) AS ok
+        OR (isfinite(acc_b) AND isfinite(acc_bc) AND acc_b >= 1 AND acc_bc >= 1 AND {finite4('acc_w')} AND {finite4('acc_wc')}
+          AND list_min(acc_w) >= 1 AND list_min(acc_wc) >= 1)), false) AS ok
   FROM model_snapshots),
 snap_ids AS (
   SELECT run_id, iteration, id, count(DISTINCT v) AS versions, bool_and(ok) AS ok, max(saved_at) AS saved_at

@@ -126,13 +126,21 @@ def paired_terms(rows: np.ndarray, terms: np.ndarray, label: np.ndarray, chosen:
     rows, terms = rows[place[terms] >= 0], place[terms[place[terms] >= 0]]
     both = []
     for value in (1, 0):
-        held = np.zeros((len(label), len(frequent)), np.float32)
-        held[rows, terms] = 1
-        held = held[label == value]
-        both.append((held.T @ held).astype(np.float64))
+        number = np.cumsum(label == value) - 1
+        mine = label[rows] == value
+        held = np.zeros((number[-1] + 1, len(frequent)), np.float32)
+        held[number[rows[mine]], terms[mine]] = 1
+        both.append(held.T @ held)
+        del held
     a, b = both
-    telling = ratio_test(a, b, np.diag(a)[:, None], np.diag(b)[:, None]) >= PAIR_Z ** 2
-    return frequent[telling.any(0) | telling.any(1)]
+    telling = np.zeros(len(frequent), bool)
+    for i in range(0, len(frequent), 128):  # a few terms at a time: the test needs many numbers for each pair
+        part = slice(i, i + 128)
+        toxic, clean = (m.diagonal()[part, None].astype(np.float64) for m in both)
+        found = ratio_test(a[part].astype(np.float64), b[part].astype(np.float64), toxic, clean) >= PAIR_Z ** 2
+        telling[part] |= found.any(1)
+        telling |= found.any(0)
+    return frequent[telling]
 
 
 def fit(rows: np.ndarray, terms: np.ndarray, label: np.ndarray) -> FactorizationMachine:

@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from cofactor.llm import groups, near, overlaps, phrases, tries
+from cofactor.session import BROADCAST_CONF
 
 WORDS = [f"{a}{b}" for a in ("tor", "bel", "min", "sa", "qu", "ran") for b in ("ta", "no", "li", "ers", "u", "ik")]
 SHINGLE = 5
@@ -49,6 +51,16 @@ def copies_near_the_threshold():
     return [(1000 - n, t) for n, t in enumerate(texts)] + [(7, texts[3]), (7, texts[3])]
 
 
+def test_overlaps_without_a_broadcast(spark):
+    rows = copies_near_the_threshold()
+    spark.conf.set(BROADCAST_CONF, "0")
+    try:
+        got = overlaps.overlapping_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.unset(BROADCAST_CONF)
+    assert sorted(tuple(r) for r in got) == components(rows)
+
+
 @pytest.mark.parametrize("members, pivots", [(4096, 32), (16, 1)])
 @pytest.mark.parametrize("run", [near.near_duplicates, overlaps.overlapping_documents])
 def test_joins_lose_no_link(spark, monkeypatch, run, members, pivots):
@@ -78,13 +90,14 @@ def test_group_links_grow_with_the_group(spark, monkeypatch):
 
 def test_merge_skips_to_what_weighs_enough():
     rng = random.Random(5)
-    for least in (1, 2, 4, 9):
-        lists = [sorted(rng.sample(range(40), rng.randint(1, 25))) for _ in range(7)]
+    for least in (1, 9, 35, 45):
+        lists = [np.array(sorted(rng.sample(range(40), rng.randint(1, 25)))) for _ in range(40)]
         weights = [rng.randint(1, 3) for _ in lists]
         total = Counter()
         for one, weight in zip(lists, weights):
-            total.update({y: weight for y in one})
-        assert dict(overlaps._merged(lists, weights, least)) == {y: n for y, n in total.items() if n >= least}
+            total.update({y: weight for y in one.tolist()})
+        places, counts = overlaps._merged(lists, weights, least)
+        assert dict(zip(places.tolist(), counts.tolist())) == {y: n for y, n in total.items() if n >= least}
 
 
 def brute_phrases(rows, limit, min_count):

@@ -6,26 +6,37 @@
 Operators whose output is every ordered pair of rows (``matmul``,
 ``broadcast_vector``, ``matrix_residuals``, ``gram``) have ``n**2`` output rows
 by definition. They never use a cartesian product: the pair space is generated
-by ``spark.range(n * n)``, which Spark splits evenly over tasks, and each pair
-looks up its two rows with equi-joins on consecutive positions. The row table is
-broadcast when its known size fits, else shuffled.
+by ``spark.range``, which Spark splits evenly over tasks, and each pair looks up
+its two sides with equi-joins on consecutive positions. ``gram`` and
+``matrix_residuals`` pair blocks of rows, which tasks multiply as matrices, so
+only blocks are shuffled, never pairs of rows.
 """
 
 from __future__ import annotations
 
 import os
+import sys
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cofactor.functions.vectors import D, dot
 from cofactor.functions.weights import count_weight
-from cofactor.session import model_row_bytes, new_run_dir, sized_broadcast
+from cofactor.session import new_run_dir, sized_broadcast
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Rows per bucket when numbering rows; a bucket is numbered by one window task.
 INDEX_BUCKET_ROWS = 1 << 20
 
+# Rows in a block, and the bytes of its vectors; two blocks make up to BLOCK_ROWS**2 pairs.
+BLOCK_ROWS = 512
+BLOCK_BYTES = 4 << 20
+
 
 def coordinate_matrix(entries: DataFrame, value: str = "x") -> DataFrame:
     """The entries as cells ``(i, j, value)``."""
@@ -48,13 +59,22 @@ def cells_to_rows(cells: DataFrame, n_cols: int, col_base: int = 0) -> DataFrame
     """Gather each row's cells into one dense vector of ``n_cols`` elements.
 
     Element ``k`` holds the cell of column ``k + col_base``; missing cells are
-    0.0. Rows without cells are absent. Each row must fit in memory.
+    0.0, and cells of other columns are left out. Rows without cells are absent.
+    ``(i, j)`` must be unique. Each row must fit in memory.
     """
-    gathered = cells.groupBy("i").agg(F.map_from_entries(F.collect_list(F.struct("j", "value"))).alias("m"))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(n_cols - 1)),
-        lambda k: F.coalesce(F.element_at(F.col("m"), (k + F.lit(col_base)).cast("long")), F.lit(0.0)),
-    )
+    column = (F.col("j") - F.lit(col_base)).cast("int")
+    inside = F.when(column.between(0, n_cols - 1), F.struct(column.alias("k"), F.coalesce("value", F.lit(0.0)).alias("value")))
+    gathered = cells.groupBy("i").agg(F.sort_array(F.collect_list(inside)).alias("cells"))
+
+    def zeros_between(last, following):
+        return F.array_repeat(F.lit(0.0), (following - last - 1).cast("int"))
+
+    def last_column(n):
+        return F.coalesce(F.get("cells", n - 1)["k"], F.lit(-1))
+
+    # Each cell follows the zeros between it and the cell before.
+    filled = F.flatten(F.transform("cells", lambda c, n: F.concat(zeros_between(last_column(n), c["k"]), F.array(c["value"]))))
+    dense = F.concat(filled, zeros_between(last_column(F.size("cells")), F.lit(n_cols)))
     return gathered.select(F.col("i").alias("id"), dense.alias("vec"))
 
 
@@ -92,7 +112,7 @@ def index_rows(spark: SparkSession, rows: DataFrame, order: str | list[str] = "i
     """Add ``pos``: consecutive positions from 0 in ascending ``order``.
 
     A plain ``row_number`` over the whole table would run in one task. Instead
-    rows are range-partitioned into buckets of about ``bucket_rows``; the bucket
+    rows are range-partitioned into buckets of at most about ``bucket_rows``; the bucket
     of each row is written out, so it is fixed; per-bucket counts give offsets
     (one small row per bucket reaches the driver); a window per bucket numbers
     the rows inside it.
@@ -104,12 +124,7 @@ def index_rows(spark: SparkSession, rows: DataFrame, order: str | list[str] = "i
     staged_path = os.path.join(work, "staged")
     rows.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    n = staged.count()
-    n_buckets = max(1, -(-n // bucket_rows))
-    if n_buckets == 1:
-        # Small enough for one task: no range partitioning or offsets needed.
-        w1 = Window.partitionBy(F.lit(0)).orderBy(*keys)
-        return staged.withColumn("pos", (F.row_number().over(w1) - 1).cast("long"))
+    n_buckets = max(-(-staged.count() // bucket_rows), int(spark.conf.get("spark.sql.shuffle.partitions")))
     path = os.path.join(work, "bucketed")
     staged.repartitionByRange(n_buckets, *keys).withColumn("_bucket", F.spark_partition_id()).write.mode(
         "overwrite").parquet(path)
@@ -163,6 +178,34 @@ def broadcast_vector(spark: SparkSession, vector: DataFrame) -> DataFrame:
     return p.select(F.col("id_a").alias("i"), F.col("id_b").alias("j"), F.col("value_b").alias("value"))
 
 
+def row_blocks(ids: DataFrame, size: int, *columns: str) -> DataFrame:
+    """``(block, rows)``: ``size`` rows with consecutive ``pos`` each, as an array of ``(pos, id, columns)``."""
+    return ids.groupBy(F.floor(F.col("pos") / size).alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct("pos", "id", *columns))).alias("rows"))
+
+
+def with_blocks(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """``pairs`` of block numbers ``(pa, pb)`` with the rows of both blocks as ``left`` and ``right``."""
+    return pairs.join(
+        left.select(F.col("block").alias("pa"), F.col("rows").alias("left")), "pa").join(
+        right.select(F.col("block").alias("pb"), F.col("rows").alias("right")), "pb")
+
+
+def block_size(width: int) -> int:
+    """Rows in a block for vectors of ``width`` doubles."""
+    return max(1, min(BLOCK_ROWS, BLOCK_BYTES // (8 * max(1, width))))
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(vectors), len(values) // len(vectors))
+
+
+def _pair_columns(a: np.ndarray, b: np.ndarray) -> list[pa.Array]:
+    return [pa.array(np.repeat(a, len(b))), pa.array(np.tile(b, len(a)))]
+
+
 def gram(spark: SparkSession, rows: DataFrame, vec: str = "vec") -> DataFrame:
     """All-pairs dot products of a dense row table with itself.
 
@@ -173,11 +216,22 @@ def gram(spark: SparkSession, rows: DataFrame, vec: str = "vec") -> DataFrame:
         "id", F.col(vec).cast("array<double>").alias("v"))
     ids = index_rows(spark, valid)
     stats = ids.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("v")).alias("width")).first()
-    n, width = int(stats["n"]), int(stats["width"] or 0)
-    p = pairwise(spark, ids.select("pos", "id", "v"), ids.select("pos", "id", "v"), n, 48 + 16 * width)
-    p = p.where(F.size("v_a") == F.size("v_b"))
-    value = F.aggregate(F.zip_with("v_a", "v_b", lambda x, y: x * y), F.lit(0.0), lambda acc, t: acc + t)
-    return p.select(F.col("id_a").alias("i"), F.col("id_b").alias("j"), value.alias("value"))
+    size = block_size(int(stats["width"] or 0))
+    blocks = row_blocks(ids, size, "v")
+
+    def products(batches):
+        for batch in batches:
+            for left, right in zip(batch[0], batch[1]):
+                (_, a, va), (_, b, vb) = left.values.flatten(), right.values.flatten()
+                widths = [np.diff(v.offsets.to_numpy()) for v in (va, vb)]
+                for width in np.intersect1d(*widths):
+                    of_a, of_b = (pa.array(w == width) for w in widths)
+                    value = _matrix(va.filter(of_a)) @ _matrix(vb.filter(of_b)).T
+                    yield pa.RecordBatch.from_arrays([*_pair_columns(a.filter(of_a).to_numpy(), b.filter(of_b).to_numpy()),
+                                                      pa.array(value.ravel())], names=["i", "j", "value"])
+
+    return with_blocks(pair_space(spark, -(-int(stats["n"]) // size)), blocks, blocks).select("left", "right").mapInArrow(
+        products, "i long, j long, value double")
 
 
 def check_shape(model: DataFrame, n_ids: int) -> DataFrame:
@@ -206,17 +260,34 @@ def matrix_residuals(spark: SparkSession, model: DataFrame, entries: DataFrame,
     """``(i, j, r, fr)`` for every ordered pair of the model's ids.
 
     ``p = w_i · wc_j + b_i + bc_j``; on an observed cell ``r = p - ln x`` and
-    ``fr = f(x) * r``, elsewhere ``r = p`` and ``fr = 0``. The pair space is
-    generated evenly; the observed cells are joined by ``(i, j)``.
+    ``fr = f(x) * r``, elsewhere ``r = p`` and ``fr = 0``. Observed cells are
+    gathered for the pair of blocks they lie in, which bounds their number.
     """
     ids = index_rows(spark, model.select("id", "w", "wc", "b", "bc"))
-    n = ids.count()
-    pairs = pairwise(spark, ids.select("pos", "id", "w", "b"), ids.select("pos", "id", "wc", "bc"), n,
-                     model_row_bytes(d) // 2)
-    p = dot("w_a", "wc_b", d) + F.col("b_a") + F.col("bc_b")
-    scored = pairs.select(F.col("id_a").alias("i"), F.col("id_b").alias("j"), p.alias("p"))
-    joined = scored.join(entries.select("i", "j", "x"), ["i", "j"], "left")
-    observed = F.col("x").isNotNull()
-    r = F.when(observed, F.col("p") - F.log("x")).otherwise(F.col("p"))
-    fr = F.when(observed, count_weight("x") * (F.col("p") - F.log("x"))).otherwise(F.lit(0.0))
-    return joined.select("i", "j", r.alias("r"), fr.alias("fr"))
+    n, size = ids.count(), block_size(d)
+    places = sized_broadcast(ids.select("id", "pos"), n, 32)
+
+    def placed(side: str) -> DataFrame:
+        return places.select(F.col("id").alias(side), F.col("pos").alias(f"pos_{side}"))
+
+    observed = entries.join(placed("i"), "i").join(placed("j"), "j").groupBy(
+        F.floor(F.col("pos_i") / size).alias("pa"), F.floor(F.col("pos_j") / size).alias("pb")).agg(F.collect_list(F.struct(
+            (F.col("pos_i") % size).alias("row"), (F.col("pos_j") % size).alias("col"), F.log("x").alias("log_x"),
+            count_weight("x").alias("weight"))).alias("cells"))
+
+    def residuals(batches):
+        for batch in batches:
+            for left, right, cells in zip(*batch.columns):
+                (_, i, w, b), (_, j, wc, bc) = left.values.flatten(), right.values.flatten()
+                r = _matrix(w) @ _matrix(wc).T + b.to_numpy()[:, None] + bc.to_numpy()
+                fr = np.zeros_like(r)
+                if cells.is_valid:
+                    row, col, log_x, weight = (c.to_numpy() for c in cells.values.flatten())
+                    r[row, col] -= log_x
+                    fr[row, col] = weight * r[row, col]
+                yield pa.RecordBatch.from_arrays([*_pair_columns(i.to_numpy(), j.to_numpy()), pa.array(r.ravel()), pa.array(fr.ravel())],
+                                                 names=["i", "j", "r", "fr"])
+
+    pairs = pair_space(spark, -(-n // size)).join(observed, ["pa", "pb"], "left")
+    return with_blocks(pairs, row_blocks(ids, size, "w", "b"), row_blocks(ids, size, "wc", "bc")).select("left", "right", "cells").mapInArrow(
+        residuals, "i long, j long, r double, fr double")

@@ -120,6 +120,51 @@ def test_gram_skips_invalid_vectors(spark):
     assert got == {(0, 0): 5.0, (0, 1): 11.0, (1, 0): 11.0, (1, 1): 25.0, (4, 4): 3.0}
 
 
+def test_gram_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(X, "BLOCK_ROWS", 4)
+    rng = np.random.default_rng(4)
+    vecs = {3 * n: rng.normal(size=2 if n % 3 else 5) for n in range(11)} | {100: np.zeros(0), 101: np.zeros(0)}
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in vecs.items()], "id long, vec array<double>")
+    got = {(r["i"], r["j"]): r["value"] for r in X.gram(spark, rows).collect()}
+    want = {(i, j): float(v @ w) for i, v in vecs.items() for j, w in vecs.items() if len(v) == len(w)}
+    assert got == pytest.approx(want)
+    assert X.gram(spark, rows.where("id < 0")).count() == 0
+
+
+def test_matrix_residuals_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(X, "BLOCK_ROWS", 2)
+    rng = np.random.default_rng(5)
+    ids = [1, 2, 4, 7, 9]
+    w, wc, b, bc = rng.normal(size=(5, 4)), rng.normal(size=(5, 4)), rng.normal(size=5), rng.normal(size=5)
+    model = spark.createDataFrame([(i, w[k].tolist(), wc[k].tolist(), float(b[k]), float(bc[k])) for k, i in enumerate(ids)],
+                                  "id long, w array<double>, wc array<double>, b double, bc double")
+    counts = {(1, 2): 100.0, (9, 1): 6.25, (7, 7): 400.0}  # of weight 1, 0.125 and 1
+    entries = spark.createDataFrame([(*k, x) for k, x in counts.items()], "i long, j long, x double")
+    got = {(r["i"], r["j"]): (r["r"], r["fr"]) for r in X.matrix_residuals(spark, model, entries).collect()}
+    weights = {(1, 2): 1.0, (9, 1): 0.125, (7, 7): 1.0}
+    assert len(got) == 25
+    for k, i in enumerate(ids):
+        for m, j in enumerate(ids):
+            r = float(w[k] @ wc[m] + b[k] + bc[m]) - np.log(counts.get((i, j), 1.0))
+            assert got[(i, j)] == pytest.approx((r, weights.get((i, j), 0.0) * r))
+
+
+def test_dense_rows_fill_every_gap(spark):
+    cells = [(1, 0, 9.0), (1, 3, 3.0), (1, 4, None), (1, 6, 6.0), (2, 8, 1.0), (3, 1, 1.0), (3, 7, 7.0)]
+    rows = X.cells_to_rows(spark.createDataFrame(cells, "i long, j long, value double"), 7, col_base=1).collect()
+    assert {r["id"]: r["vec"] for r in rows} == {
+        1: [0.0, 0.0, 3.0, 0.0, 0.0, 6.0, 0.0], 2: [0.0] * 7, 3: [1.0, 0.0, 0.0, 0.0, 0.0, 0.0, 7.0]}
+
+
+def test_repeated_vector_and_wrong_shapes(spark):
+    bias = spark.createDataFrame([(1, 0.5), (4, -2.0)], "id long, value double")
+    assert {tuple(r) for r in X.broadcast_vector(spark, bias).collect()} == {(1, 1, 0.5), (1, 4, -2.0), (4, 1, 0.5), (4, 4, -2.0)}
+    model = spark.createDataFrame([(1, [1.0], [1.0], 0.0, None), (2, [1.0], None, 0.0, 0.0)],
+                                  "id long, w array<double>, wc array<double>, b double, bc double")
+    shapes = {r["name"]: (r["n_rows"], r["n_cols"], r["ok"]) for r in X.check_shape(model, 2).collect()}
+    assert shapes == {"product": (2, 1, False), "word_bias": (2, 2, True), "context_bias": (2, 1, False)}
+
+
 def _brute_neighbors(vecs, k):
     ids = np.array(sorted(vecs))
     V = np.array([vecs[i] for i in ids])

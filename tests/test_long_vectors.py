@@ -8,6 +8,7 @@ import pytest
 
 from cofactor.operators import long_vectors, optimizer
 from cofactor.operators.model import id_range, init_model
+from cofactor.plans import training
 from cofactor.plans.training import DivergedError, continued_history, model_path, train
 
 ROWS = [(1, 2, 3.0), (2, 1, 3.0), (1, 1, 150.0), (3, 1, 0.5), (2, 3, 12.0), (5, 2, 1.0)]
@@ -89,3 +90,19 @@ def test_a_stopped_run_goes_on_from_its_last_whole_model(spark, tmp_dir):
     spark.createDataFrame(broken).write.mode("overwrite").parquet(model_path(tmp_dir, 3))
     with pytest.raises(DivergedError):
         continued_history(entries, start, 5, tmp_dir, iterations=4)
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_ids_in_several_blocks_train_alike(spark, tmp_dir, monkeypatch, limit):
+    monkeypatch.setattr(training, "block_count", lambda *sizes: 3)
+    spark.conf.set("spark.cofactor.broadcastBytes", limit)
+    try:
+        start = init_model(id_range(spark, 5), d=20)
+        result = train(spark.createDataFrame(ROWS, "i long, j long, x double"), start, 5, tmp_dir, iterations=2, d=20)
+    finally:
+        spark.conf.unset("spark.cofactor.broadcastBytes")
+    want, costs = by_hand(start, ROWS, 2)
+    assert [r.cost for r in result.history.orderBy("iteration").collect()] == pytest.approx([c[0] for c in costs[:2]])
+    assert {r.id: list(r.w) for r in result.model.collect()} == {i: pytest.approx(list(p["w"])) for i, p in want.items()}
+    # Entries are kept packed: a row for each pair of blocks, not for each entry with its vectors.
+    assert spark.read.parquet(os.path.join(tmp_dir, "entry-cells")).count() < len(ROWS)

@@ -120,6 +120,13 @@ def test_gram_skips_invalid_vectors(spark):
     assert got == {(0, 0): 5.0, (0, 1): 11.0, (1, 0): 11.0, (1, 1): 25.0, (4, 4): 3.0}
 
 
+def test_blocks_of_gram_grow_with_the_rows():
+    # Each block is sent once for every other one: with blocks of 512 rows that would be 200 times.
+    assert X.large_block_size(100_000, 64) == 6250
+    assert X.large_block_size(10_000_000, 64) * 64 * 8 == X.BLOCK_BYTES
+    assert X.large_block_size(2000, 64) == 512
+
+
 def test_gram_over_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(X, "BLOCK_ROWS", 4)
     rng = np.random.default_rng(4)

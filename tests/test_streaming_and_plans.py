@@ -4,6 +4,7 @@ the training plan. Shard names and counts are made up for the tests."""
 import datetime as dt
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -54,6 +55,12 @@ def test_streamed_entries_survive_restart(spark, tmp_dir):
                                                                          ("bad.bin", 1, "bad_count")]
 
 
+def test_counted_records_are_kept_as_ranges():
+    ranges = SR.with_numbers(np.zeros((0, 2), np.int64), np.array([4, 0, 1, 2, 9]))
+    assert ranges.tolist() == [[0, 2], [4, 4], [9, 9]]
+    assert SR.with_numbers(ranges, np.array([3, 8])).tolist() == [[0, 4], [8, 9]]
+
+
 def test_streamed_lines_once_each(spark, tmp_dir):
     texts = ["1 2 0.5", "2 3 1e1", "x y z", "", "4 5 NaN", "1\t2\t3"]
     rows = [(f"t{k % 3}.txt", k, texts[k % len(texts)]) for k in range(60)]

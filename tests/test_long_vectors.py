@@ -106,3 +106,18 @@ def test_ids_in_several_blocks_train_alike(spark, tmp_dir, monkeypatch, limit):
     assert {r.id: list(r.w) for r in result.model.collect()} == {i: pytest.approx(list(p["w"])) for i, p in want.items()}
     # Entries are kept packed: a row for each pair of blocks, not for each entry with its vectors.
     assert spark.read.parquet(os.path.join(tmp_dir, "entry-cells")).count() < len(ROWS)
+
+
+def test_packed_models_are_broadcast_where_their_rows_would_not_fit(spark, capsys):
+    n = 1000
+    settings = {"spark.cofactor.broadcastBytes": 48 * n, "spark.sql.autoBroadcastJoinThreshold": -1}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        cells = long_vectors.entry_cells(spark.createDataFrame(ROWS, "i long, j long, x double"), 2)
+        long_vectors.gradient_sums(cells, init_model(id_range(spark, n)), n, 2, 4).explain()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan

@@ -121,3 +121,33 @@ def test_packed_models_are_broadcast_where_their_rows_would_not_fit(spark, capsy
             spark.conf.unset(name)
     plan = capsys.readouterr().out
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_entries_reach_their_cells_in_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(long_vectors, "DEALT_ENTRIES", 50)
+    entries = [(i, j, i / 7 + j, (i + j) % 5 == 0) for i in range(1, 30) for j in range(-3, 12)]
+    cells = long_vectors.entry_cells(spark.createDataFrame(entries, "i long, j long, x double, held boolean").repartition(3), 3).collect()
+    # Slices of a task's entries are merged: a cell is one row.
+    assert len({(c["row"], c["column"]) for c in cells}) == len(cells) == 9
+    got = []
+    for c in cells:
+        columns = [np.frombuffer(c[name], kind).tolist() for name, kind in (("i", "i8"), ("j", "i8"), ("x", "f8"), ("held", "?"))]
+        rows = list(zip(*columns))
+        assert rows == sorted(rows)
+        got += rows
+    assert sorted(got) == sorted(entries)
+
+
+def test_steps_score_large_cells_in_slices(spark, monkeypatch, tmp_dir):
+    entries = spark.createDataFrame(ROWS, "i long, j long, x double")
+    start = init_model(id_range(spark, 5))
+    costs = []
+    for size in (100, 2):
+        monkeypatch.setattr(long_vectors, "SCORED_ENTRIES", size)
+        costs.append([r["cost"] for r in train(entries, start, 5, os.path.join(tmp_dir, str(size))).history.orderBy("iteration").collect()])
+    assert costs[0] == pytest.approx(costs[1], rel=1e-12)
+
+
+def test_millions_of_entries_need_few_blocks():
+    # What a step shuffles is the model once for each block.
+    assert long_vectors.block_count(64_000_000, 300_000, 4) <= 4

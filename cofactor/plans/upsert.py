@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofactor.session import list_names, path_exists, write_table
-from cofactor.sources.records import quarantine_records, to_entries
+from cofactor.sources.records import RECORD_COLUMNS, quarantine_records, to_entries
 
 MARKER = "_COMMITTED"
 
@@ -71,8 +71,9 @@ def merge_deliveries(spark: SparkSession, state_dir: str, deliveries: DataFrame,
         # Nothing new to merge: the committed version stays current.
         return n
     # The shard list is broadcast only while it is provably small.
-    recs = records.join(F.broadcast(new_shards), "shard", "left_semi") if n_new < 1_000_000 \
-        else records.join(new_shards, "shard", "left_semi")
+    recs = records.join(F.broadcast(new_shards) if n_new < 1_000_000 else new_shards, "shard", "left_semi")
+    # Written, so that all records are searched for those of the new shards only once.
+    recs = write_table(recs.select(*RECORD_COLUMNS), os.path.join(_version_dir(state_dir, n + 1), "new_records"))
     quarantine_records(recs, n_ids).write.mode("overwrite").parquet(
         os.path.join(_version_dir(state_dir, n + 1), "quarantine"))
     delta = to_entries(recs, n_ids)

@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cofactor import session
 from cofactor.sources import lines as L
 from cofactor.sources import records as R
 from cofactor.sources import shards as S
@@ -165,6 +166,23 @@ def test_record_sample_is_a_bernoulli_draw(spark):
     assert again == n
 
 
+def parts_read(df):
+    """In how many partitions the rows of ``df`` were dealt out."""
+    return df.select(F.spark_partition_id().alias("p")).distinct().count()
+
+
+def test_more_records_are_deduplicated_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "PART_ROWS", 50)
+    ids = spark.range(2000)
+    records = ids.select(F.concat(F.lit("s"), F.col("id") % 7).alias("shard"), F.col("id").alias("rec"), (F.col("id") % 5 + 1).alias("i"),
+                         (F.col("id") % 3 + 1).alias("j"), F.lit(1.0).alias("x"))
+    kept = R.valid_records(records.unionByName(records), 4)
+    assert parts_read(kept) > 60
+    assert kept.count() == 1600
+    assert {(r["i"], r["j"]): r["x"] for r in R.to_entries(records.unionByName(records), 4).collect()} == {
+        (i + 1, j + 1): float(sum(n % 5 == i and n % 3 == j for n in range(2000))) for i in range(4) for j in range(3)}
+
+
 def test_late_deliveries(spark):
     start = S.BATCH_EPOCH_SECONDS
     rows = [("a", "bin", 0, start + 3600 + 7200), ("b", "bin", 0, start + 3600 + 7199), ("c", "text", 5, start)]

@@ -231,3 +231,14 @@ def test_upsert_resumes_after_a_stop(spark, tmp_dir):
     version = committed_version(spark, state)
     again = {(r["i"], r["j"]): r["x"] for r in upsert_log(spark, state, log, recs, 3).collect()}
     assert again == got and committed_version(spark, state) == version
+
+
+def test_audit_deals_out_numbers_before_it_looks_for_copies(spark, monkeypatch):
+    monkeypatch.setattr(session, "PART_ROWS", 50)
+    log = spark.createDataFrame([("a.bin", "bin", 1000)], "shard string, fmt string, n_records long").withColumn(
+        "written_at", F.timestamp_seconds(F.lit(S.BATCH_EPOCH_SECONDS)))
+    records = spark.range(1000).select(F.lit("a.bin").alias("shard"), F.col("id").alias("rec"))
+    lines = spark.range(0).select(F.lit("b.txt").alias("shard"), F.col("id").alias("line_no"))
+    audit = S.shard_audit(log, records.unionByName(records), lines)
+    assert "REPARTITION_BY_NUM" in audit._jdf.queryExecution().executedPlan().toString()
+    assert [(r["found"], r["status"]) for r in audit.collect()] == [(1000, "ok")]

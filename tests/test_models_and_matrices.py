@@ -245,3 +245,13 @@ def test_item_cooccurrence(spark):
                                "l_orderkey long, l_partkey long")
     got = {(r["i"], r["j"]): r["x"] for r in C.item_cooccurrence(li).collect()}
     assert got == {(10, 11): 2.0, (11, 10): 2.0, (10, 12): 1.0, (12, 10): 1.0, (11, 12): 1.0, (12, 11): 1.0}
+
+
+def test_item_pairs_are_counted_once_for_both_directions(spark):
+    orders = [(o, p) for o in range(40) for p in range(o % 6)]
+    counts = C.item_cooccurrence(spark.createDataFrame(orders + orders[:30], "l_orderkey long, l_partkey long"))
+    want = {(i, j): float(sum(o % 6 > max(i, j) for o in range(40))) for i in range(5) for j in range(5) if i != j}
+    got = counts.collect()
+    assert len(got) == len(want) and {(r["i"], r["j"]): r["x"] for r in got} == want
+    joins = [line for line in counts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert len(joins) == 1 and "<" in joins[0]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cofactor.functions.vectors import D, all_at_least, all_finite, is_finite, ones
+from cofactor.session import dealt_rows
 
 SNAPSHOT_KEY = ["run_id", "iteration"]
 VALUE_COLUMNS = ["w", "wc", "b", "bc", "acc_w", "acc_wc", "acc_b", "acc_bc"]
@@ -52,19 +53,15 @@ def id_versions(snapshots: DataFrame, d: int = D) -> DataFrame:
     """One row per ``(run_id, iteration, id)``: whether all its rows agree, are sound,
     and the latest ``saved_at``.
 
-    Rows agree iff the smallest and the largest value struct are equal, which
-    needs one aggregate instead of a distinct count.
+    Rows agree iff the smallest and the largest of their 128-bit hashes are equal. Only hashes
+    leave the scan, never vectors. Nulls have no hash of their own, but rows that
+    they could make look alike are not sound.
     """
-    return (
-        snapshots.select(*SNAPSHOT_KEY, "id", _values().alias("v"), "saved_at",
-                         row_is_sound(d).alias("sound"))
-        .groupBy(*SNAPSHOT_KEY, "id")
-        .agg(F.min("v").alias("v_min"), F.max("v").alias("v_max"),
-             F.min(F.col("sound").cast("int")).alias("sound"),
-             F.max("saved_at").alias("saved_at"))
-        .select(*SNAPSHOT_KEY, "id", "saved_at",
-                (F.col("v_min").eqNullSafe(F.col("v_max")) & (F.col("sound") == 1)).alias("ok"))
-    )
+    rows = snapshots.select(*SNAPSHOT_KEY, "id", F.xxhash64(*VALUE_COLUMNS).alias("h1"), F.xxhash64(F.lit(1), *VALUE_COLUMNS).alias("h2"),
+                            "saved_at", row_is_sound(d).cast("int").alias("sound"))
+    same = (F.min("h1") == F.max("h1")) & (F.min("h2") == F.max("h2")) & (F.min("sound") == 1)
+    return dealt_rows(rows, snapshots, *SNAPSHOT_KEY, "id").groupBy(*SNAPSHOT_KEY, "id").agg(
+        F.max("saved_at").alias("saved_at"), same.alias("ok"))
 
 
 def complete_snapshots(snapshots: DataFrame, n_ids: int, d: int = D, id_base: int = 1) -> DataFrame:

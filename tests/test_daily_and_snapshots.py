@@ -71,6 +71,16 @@ def test_snapshots_with_unsound_totals_are_not_complete(spark):
     assert sorted(r.run_id for r in complete.collect()) == [1, 5]
 
 
+def test_repeated_rows_are_compared_without_passing_vectors_between_tasks(spark):
+    ones, tiny = [1.0] * 4, 1.0 + 2 ** -52
+    rows = [snapshot_row(1, ones), snapshot_row(1, ones), snapshot_row(2, ones), snapshot_row(2, ones, w=(tiny, 0.0, 0.0, 0.0)),
+            snapshot_row(3, ones), snapshot_row(3, None, None, None), snapshot_row(4, ones), snapshot_row(4, ones, w=(1.0, -0.0, 0.0, 0.0)),
+            snapshot_row(5, ones, w=(1.0, 0.0, 2.0, 0.0)), snapshot_row(5, ones, w=(1.0, 2.0, 0.0, 0.0))]
+    versions = snapshots.id_versions(spark.createDataFrame(rows, SCHEMA))
+    assert {r.run_id: r.ok for r in versions.collect()} == {1: True, 2: False, 3: False, 4: True, 5: False}
+    assert "SortAggregate" not in versions._jdf.queryExecution().executedPlan().toString()
+
+
 def test_similarity_of_snapshots_without_pairs_or_with_zero_vectors(spark):
     vectors = {1: (1.0, 0.0, 0.0, 0.0), 2: (1.0, 1.0, 0.0, 0.0), 3: (0.0, 1.0, 0.0, 0.0), 4: (0.0,) * 4}
     models = spark.createDataFrame([snapshot_row(1, None, w=w, i=i) for i, w in vectors.items()], SCHEMA)

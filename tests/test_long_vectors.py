@@ -151,3 +151,11 @@ def test_steps_score_large_cells_in_slices(spark, monkeypatch, tmp_dir):
 def test_millions_of_entries_need_few_blocks():
     # What a step shuffles is the model once for each block.
     assert long_vectors.block_count(64_000_000, 300_000, 4) <= 4
+
+
+def test_cells_take_little_room_on_disk(spark, tmp_dir):
+    n = 300
+    entries = spark.range(n * n).selectExpr(f"id div {n} + 1 AS i", f"id % {n} + 1 AS j", "1.0D + id % 3 AS x").repartition(4)
+    train(entries, init_model(id_range(spark, n)), n, tmp_dir, iterations=1)
+    folder = os.path.join(tmp_dir, "entry-cells")
+    assert sum(os.path.getsize(os.path.join(folder, name)) for name in os.listdir(folder)) < n * n
